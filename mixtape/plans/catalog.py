@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from mixtape.plans import rankings
+from mixtape.plans import preparation, rankings, streams
 
 JOBS = {
     "top_followed_playlists": rankings.top_followed_playlists,
@@ -13,4 +13,38 @@ JOBS = {
     "best_playlist_per_artist": rankings.best_playlist_per_artist,
     "top_playlists_per_artist_trio": rankings.top_playlists_per_artist_trio,
     "top_playlists_per_track_trio": rankings.top_playlists_per_track_trio,
+    "decode_playlist_messages": streams.decode_playlist_messages,
+    "playlist_follower_feed": streams.playlist_follower_feed,
+    "trending_artists": streams.trending_artists,
+    "trending_tracks": streams.trending_tracks,
+    "windowed_playlist_stats": streams.windowed_playlist_stats,
+    "windowed_playlist_stats_watermarked": streams.windowed_playlist_stats_watermarked,
+    "artist_playlist_index": streams.artist_playlist_index,
+    "artist_playlist_index_by_pid": streams.artist_playlist_index_by_pid,
+    "trending_artists_hourly": streams.trending_artists_hourly,
+    "streaming_genre_counts": streams.streaming_genre_counts,
+    "approx_distinct_artists_per_hour": streams.approx_distinct_artists_per_hour,
+    "dedup_playlist_stream": streams.dedup_playlist_stream,
+    "archive_raw_messages": streams.archive_raw_messages,
+    "upsert_playlist_snapshot": streams.upsert_playlist_snapshot,
+    "run_streaming_analytics": streams.run_streaming_analytics,
+    "load_playlist_table": preparation.load_playlist_table,
+    "read_playlists_inferred": preparation.read_playlists_inferred,
+    "flatten_slice_files": preparation.flatten_slice_files,
+    "corrupt_slice_report": preparation.corrupt_slice_report,
+    "normalize_api_playlists": preparation.normalize_api_playlists,
+    "incomplete_api_payloads": preparation.incomplete_api_payloads,
+    "derive_playlist_totals": preparation.derive_playlist_totals,
+    "playlist_total_mismatches": preparation.playlist_total_mismatches,
+    "flatten_track_entries": preparation.flatten_track_entries,
+    "publish_api_playlists": preparation.publish_api_playlists,
+    "replay_history_to_stream": preparation.replay_history_to_stream,
+    "drop_seen_playlists": preparation.drop_seen_playlists,
+    "latest_playlist_snapshot": preparation.latest_playlist_snapshot,
+    "clean_artist_meta": preparation.clean_artist_meta,
+    "clean_track_meta": preparation.clean_track_meta,
+    "build_batch_playlist_table": preparation.build_batch_playlist_table,
+    "quarantine_bad_messages": preparation.quarantine_bad_messages,
+    "message_quality_report": preparation.message_quality_report,
+    "stream_event_lag": preparation.stream_event_lag,
 }

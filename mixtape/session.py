@@ -39,6 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        # Set at runtime with SparkContext.setCheckpointDir (a per-application subfolder).
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder (HDFS, object store) "
