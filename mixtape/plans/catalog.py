@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from mixtape.plans import preparation, rankings, streams
+from mixtape.plans import analytics, preparation, rankings, streams
 
 JOBS = {
     "top_followed_playlists": rankings.top_followed_playlists,
@@ -47,4 +47,29 @@ JOBS = {
     "quarantine_bad_messages": preparation.quarantine_bad_messages,
     "message_quality_report": preparation.message_quality_report,
     "stream_event_lag": preparation.stream_event_lag,
+    "artist_reach": analytics.artist_reach,
+    "top_tracks_by_playlist_count": analytics.top_tracks_by_playlist_count,
+    "top_albums_by_playlist_count": analytics.top_albums_by_playlist_count,
+    "popularity_decile_presence": analytics.popularity_decile_presence,
+    "track_name_collisions": analytics.track_name_collisions,
+    "duration_band_summary": analytics.duration_band_summary,
+    "follower_percentiles_by_band": analytics.follower_percentiles_by_band,
+    "approx_artist_reach": analytics.approx_artist_reach,
+    "genre_share_per_playlist": analytics.genre_share_per_playlist,
+    "genre_popularity": analytics.genre_popularity,
+    "top_playlists_per_genre": analytics.top_playlists_per_genre,
+    "explicit_share_per_playlist": analytics.explicit_share_per_playlist,
+    "playlist_release_era": analytics.playlist_release_era,
+    "popular_playlist_titles": analytics.popular_playlist_titles,
+    "artist_name_variants": analytics.artist_name_variants,
+    "artist_pair_cooccurrence": analytics.artist_pair_cooccurrence,
+    "track_pair_cooccurrence": analytics.track_pair_cooccurrence,
+    "related_artists": analytics.related_artists,
+    "near_duplicate_playlists": analytics.near_duplicate_playlists,
+    "frequent_track_sets": analytics.frequent_track_sets,
+    "track_association_rules": analytics.track_association_rules,
+    "artist_pagerank": analytics.artist_pagerank,
+    "artist_communities": analytics.artist_communities,
+    "enrich_playlist_tracks": analytics.enrich_playlist_tracks,
+    "enrich_playlist_tracks_strict": analytics.enrich_playlist_tracks_strict,
 }
