@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from mixtape.operators.entries import track_entries
 
@@ -29,7 +30,7 @@ def fold_text(text: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_key(texts: pd.Series) -> pd.Series:
     return texts.map(fold_text, na_action="ignore")
 
