@@ -86,7 +86,7 @@ def _fold(s):
 
 def test_fold_laws():
     # Made-up variants of one title.
-    variants = ["Chill", " chill", "CHILL  ", "chi ll".replace(" ", " "), "ｃｈｉｌｌ"]
+    variants = ["Chill", " chill", "CHILL  ", "\u00a0chill\u00a0", "\uff43\uff48\uff49\uff4c\uff4c"]
     assert {text.fold_text(v) for v in variants} == {"chill"}
     assert text.fold_text("Straße") == text.fold_text("STRASSE")
 
