@@ -17,6 +17,9 @@ from mixtape.sources.playlists import read_table
 from mixtape.sources.sinks import write_result
 
 
+OUTBOX = "pid string, value string"
+
+
 def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -157,7 +160,7 @@ def publish_new_playlists(spark: SparkSession, messages: DataFrame, outbox: str,
     fresh = messages if already is None else messages.join(already, "pid", "left_anti")
     target = f"{outbox.rstrip('/')}/batch={batch_name}"
     fresh.select("pid", "value").write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(OUTBOX).parquet(target)
 
 
 def _outbox_pids(spark: SparkSession, outbox: str) -> DataFrame | None:
@@ -166,7 +169,7 @@ def _outbox_pids(spark: SparkSession, outbox: str) -> DataFrame | None:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
-    return spark.read.parquet(outbox).select("pid").distinct()
+    return spark.read.schema(OUTBOX).parquet(outbox).select("pid").distinct()
 
 
 def seen_after_publishing(spark: SparkSession, seen: DataFrame, outbox: str) -> DataFrame:
