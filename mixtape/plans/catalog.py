@@ -28,6 +28,7 @@ JOBS = {
     "archive_raw_messages": streams.archive_raw_messages,
     "upsert_playlist_snapshot": streams.upsert_playlist_snapshot,
     "run_streaming_analytics": streams.run_streaming_analytics,
+    "approx_top_tracks_stream": streams.approx_top_tracks_stream,
     "load_playlist_table": preparation.load_playlist_table,
     "read_playlists_inferred": preparation.read_playlists_inferred,
     "flatten_slice_files": preparation.flatten_slice_files,

@@ -18,6 +18,7 @@ from mixtape.schema import ARTIST_META, PLAYLIST_RAW, SEEN_IDS
 from mixtape.session import scratch_path
 from mixtape.sources.messages import decode_messages, read_message_stream
 from mixtape.sources.playlists import read_table
+from mixtape.streaming import heavy_hitters as heavy
 from mixtape.streaming import queries as Q
 from mixtape.streaming import runner
 
@@ -145,6 +146,28 @@ def upsert_playlist_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, "upsert_playlist_snapshot", frame, "update", keys=["pid"], initial=initial)
 
 
+def approx_top_tracks_stream(spark: SparkSession, tables_dir: str, share: float = 0.001, capacity: int = 10_000) -> DataFrame:
+    """Tracks above `share` of all streamed entries, from a bounded summary of `capacity` counters.
+
+    Every track at or above the share appears; reported counts over-estimate by
+    at most T / (capacity + 1), so nothing below 0.9 of the share can appear
+    with the defaults.
+    """
+    root = scratch_path(spark, "approx_top_tracks_stream")
+    entries = decoded_stream(spark, tables_dir).select(F.explode("tracks.track_uri").alias("track_uri"))
+    heavy.initialise(spark, f"{root}/summary")
+    query = (
+        entries.writeStream.outputMode("append")
+        .foreachBatch(heavy.summary_batches(f"{root}/summary", "track_uri", capacity))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    runner.run_until_caught_up([query])
+    found = heavy.heavy_hitters(heavy.read_summary(spark, f"{root}/summary"), share)
+    return found.select(F.col("item").alias("track_uri"), F.col("estimate").alias("entries"))
+
+
 # Stream analytics started together from one decoded stream: name -> (query, output mode).
 ANALYTICS = {
     "playlist_follower_feed": (Q.playlist_followers, "append"),

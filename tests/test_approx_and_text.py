@@ -127,3 +127,22 @@ def test_artist_name_variants_match_python(spark, folder):
     want = {k: (sorted(g[0]), len(g[1]), g[2]) for k, g in groups.items() if len(g[0]) >= 2}
     got = {r.name_key: (list(r.names), r.uris, r.entries) for r in text.artist_name_variants(df).collect()}
     assert got == want
+
+
+def test_approx_top_tracks_stream_bounds(spark, folder):
+    from mixtape.plans import streams
+
+    decoded = decode_messages(read_message_table(spark, os.path.join(folder, "playlist_messages.parquet")))
+    exact = {
+        r.u: r.c
+        for r in decoded.select(F.explode("tracks.track_uri").alias("u")).where(F.col("u").isNotNull()).groupBy("u").agg(F.count(F.lit(1)).alias("c")).collect()
+    }
+    total = sum(exact.values())
+    got = {r.track_uri: r.entries for r in streams.approx_top_tracks_stream(spark, folder).collect()}
+    for u, c in exact.items():
+        if c >= 0.001 * total:
+            assert u in got
+        if c < 0.0009 * total:
+            assert u not in got
+    for u, e in got.items():
+        assert exact[u] <= e <= exact[u] + 0.0001 * total
