@@ -1,19 +1,19 @@
 """Graph analytics on the artist co-occurrence graph.
 
 Both algorithms iterate joins and aggregations over DataFrames. The edge list
-is hash-partitioned once by source and checkpointed, so each round shuffles
-only the per-node messages; every round is cut with `checkpoint()` (into the
-shared `spark.checkpoint.dir`), so plans stay one round deep and a lost
-executor recomputes at most one round.
+is partitioned by source, checkpointed once and cached; each round is one
+job whose result is written as a table in the shared checkpoint folder and read
+back, so plans stay one round deep and a lost executor recomputes at most one
+round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixtape.operators.cooccurrence import item_pids, pair_counts
-from mixtape.session import default_parallelism, shared_dir
+from mixtape.session import default_parallelism, scratch_path, shared_dir
 
 
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
@@ -30,6 +30,20 @@ def artist_graph(df: DataFrame, min_together: int = 1) -> tuple[DataFrame, DataF
     return nodes, edges
 
 
+def _links(partitioned: DataFrame) -> DataFrame:
+    """Checkpoint an edge list partitioned by source once and keep it cached.
+
+    The edges are cached before the eager checkpoint, so writing the checkpoint
+    reads the cache instead of recomputing the graph; the checkpointed frame
+    keeps its partitioning, so each round only moves the small rank table.
+    """
+    staged = partitioned.cache()
+    links = staged.checkpoint().cache()
+    links.count()
+    staged.unpersist()
+    return links
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -42,35 +56,32 @@ def pagerank(
     Iterates r' = (1 - d)/n + d * (sum of r(a) * w(a,b) / W(a) over neighbours
     + dangling mass / n) until the L1 change falls below `tol` (by default
     1e-8 / n, which bounds every value's remaining error well under 1e-6 of the
-    smallest possible rank). Each round runs one job: the new ranks, their L1
-    change and the next dangling mass come from a single aggregation, and every
-    round is checkpointed so plans stay one round deep.
+    smallest possible rank). Each round is one job that writes the new ranks as
+    a table in the shared checkpoint folder; the round's L1 change and the next
+    dangling mass are read from that small table.
     """
     _ensure_checkpoint_dir(nodes)
     spark = nodes.sparkSession
-    parts = default_parallelism(spark)
+    root = scratch_path(spark, "pagerank")
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("artist_uri"), F.lit(0.0).alias("pagerank"))
     tol = 1e-8 / n if tol is None else tol
-    directed = edges.select("a", "b", "w").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
-    out_weight = directed.groupBy("a").agg(F.sum("w").alias("out_w"))
-    links = (
-        directed.join(out_weight, "a")
-        .select(F.col("a").alias("node"), F.col("b").alias("dst"), (F.col("w") / F.col("out_w")).alias("share"))
-        .repartition(parts, "node")
-        .checkpoint()
+    directed = edges.select(F.col("a").alias("node"), F.col("b").alias("dst"), "w").unionByName(
+        edges.select(F.col("b").alias("node"), F.col("a").alias("dst"), "w")
     )
-    has_edges = out_weight.select(F.col("a").alias("node"), F.lit(True).alias("linked"))
-    ranks = (
-        nodes.join(has_edges, "node", "left")
-        .select("node", F.coalesce("linked", F.lit(False)).alias("linked"), F.lit(1.0 / n).alias("r"))
-        .repartition(parts, "node")
-        .checkpoint()
+    # One shuffle by source; each source's total weight is a window sum inside its partition.
+    by_source = directed.repartition(default_parallelism(spark), "node")
+    links = _links(by_source.select("node", "dst", (F.col("w") / F.sum("w").over(Window.partitionBy("node"))).alias("share")))
+    has_edges = links.select("node").distinct().withColumn("linked", F.lit(True))
+    start = nodes.join(has_edges, "node", "left").select(
+        "node", F.coalesce("linked", F.lit(False)).alias("linked"), F.lit(1.0 / n).alias("r"), F.lit(0.0).alias("_old")
     )
+    start.write.mode("overwrite").parquet(f"{root}/round=0")
+    ranks = spark.read.parquet(f"{root}/round=0").drop("_old")
     dangling = ranks.where(~F.col("linked")).agg(F.sum("r")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for i in range(max_iter):
+    for i in range(1, max_iter + 1):
         contrib = links.join(ranks.select("node", "r"), "node").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("r") * F.col("share")).alias("c")
         )
@@ -80,37 +91,47 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("r"),
             F.col("r").alias("_old"),
         )
-        updated = updated.repartition(parts, "node").checkpoint()
-        stats = updated.agg(
+        updated.write.mode("overwrite").parquet(f"{root}/round={i}")
+        written = spark.read.parquet(f"{root}/round={i}")
+        stats = written.agg(
             F.sum(F.abs(F.col("r") - F.col("_old"))).alias("delta"),
             F.sum(F.when(~F.col("linked"), F.col("r")).otherwise(0.0)).alias("dangling"),
         ).first()
-        ranks = updated.drop("_old")
+        ranks = written.drop("_old")
         dangling = stats["dangling"] or 0.0
         if (stats["delta"] or 0.0) < tol:
             break
+    links.unpersist()
     return ranks.select(F.col("node").alias("artist_uri"), F.col("r").alias("pagerank"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """(node, component, size): the smallest node of each connected component, by min-label propagation."""
+    """(node, component, size): the smallest node of each connected component, by min-label propagation.
+
+    Each round is one job writing the labels as a table in the shared
+    checkpoint folder, and stops when no label changed.
+    """
     _ensure_checkpoint_dir(nodes)
     spark = nodes.sparkSession
-    parts = default_parallelism(spark)
+    root = scratch_path(spark, "components")
     directed = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = directed.select(F.col("a").alias("node"), F.col("b").alias("dst")).repartition(parts, "node").checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).repartition(parts, "node").checkpoint()
-    for i in range(max_iter):
+    links = _links(directed.select(F.col("a").alias("node"), F.col("b").alias("dst")).repartition(default_parallelism(spark), "node"))
+    nodes.select("node", F.col("node").alias("label")).write.mode("overwrite").parquet(f"{root}/round=0")
+    labels = spark.read.parquet(f"{root}/round=0")
+    for i in range(1, max_iter + 1):
         offers = links.join(labels, "node").groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
         updated = labels.join(offers, "node", "left").select(
             "node",
             F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-            F.col("label").alias("_old"),
-        ).repartition(parts, "node").checkpoint()
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
+            (F.col("offer") < F.col("label")).alias("_changed"),
+        )
+        updated.write.mode("overwrite").parquet(f"{root}/round={i}")
+        written = spark.read.parquet(f"{root}/round={i}")
+        changed = written.where(F.col("_changed")).limit(1).count()
+        labels = written.drop("_changed")
         if changed == 0:
             break
+    links.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node"), F.col("label").alias("component"), "size")
 
