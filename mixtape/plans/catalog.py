@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from mixtape.plans import analytics, preparation, rankings, streams
+from mixtape.plans import analytics, preparation, rankings, streams, writers
 
 JOBS = {
     "top_followed_playlists": rankings.top_followed_playlists,
@@ -28,6 +28,7 @@ JOBS = {
     "archive_raw_messages": streams.archive_raw_messages,
     "upsert_playlist_snapshot": streams.upsert_playlist_snapshot,
     "run_streaming_analytics": streams.run_streaming_analytics,
+    "run_batch_rankings": writers.run_batch_rankings,
     "approx_top_tracks_stream": streams.approx_top_tracks_stream,
     "load_playlist_table": preparation.load_playlist_table,
     "read_playlists_inferred": preparation.read_playlists_inferred,
