@@ -32,18 +32,20 @@ def trending_tracks(decoded: DataFrame) -> DataFrame:
     return entries.groupBy("track_name").agg(F.count(F.lit(1)).alias("num_tracks_in_all_playlists"))
 
 
-def _exact_half_even(sum_col: str, count_col: str, places: int = 2) -> Column:
+def mean_half_even(sum_col: str, count_col: str, places: int = 2) -> Column:
     """sum / count rounded half to even at `places` decimals, exactly, from integer sums.
 
     Rounding the floating-point mean would round its binary value instead, so
-    1.5/100 would become 0.01 rather than 0.02.
+    1.5/100 would become 0.01 rather than 0.02. NULL when count is 0.
     """
     scale = 10**places
     scaled = F.col(sum_col).cast("decimal(38,0)") * F.lit(scale).cast("decimal(38,0)")
     n = F.col(count_col).cast("decimal(38,0)")
-    q = F.expr(f"CAST({sum_col} AS DECIMAL(38,0)) * {scale} div {count_col}").cast("decimal(38,0)")
+    truncated = F.expr(f"CAST({sum_col} AS DECIMAL(38,0)) * {scale} div {count_col}").cast("decimal(38,0)")
+    # Floor division and a remainder in [0, n), whatever the sign of the sum.
+    q = F.when(scaled - truncated * n < 0, truncated - 1).otherwise(truncated)
     r = scaled - q * n
-    bump = (r * 2 > n) | ((r * 2 == n) & (q % 2 == 1))
+    bump = (r * 2 > n) | ((r * 2 == n) & (F.pmod(q, F.lit(2)) == 1))
     rounded = F.when(bump, q + 1).otherwise(q)
     return F.when(F.col(count_col) > 0, rounded.cast("double") / F.lit(float(scale)))
 
@@ -67,12 +69,12 @@ def windowed_playlist_stats(
         timed = timed.withWatermark("timestamp", watermark)
     aggs = []
     for c in WINDOW_MEASURES:
-        aggs += [F.sum(c).alias(f"_s_{c}"), F.count(c).alias(f"_n_{c}")]
+        aggs += [F.sum(F.col(c).cast("decimal(38,0)")).alias(f"_s_{c}"), F.count(c).alias(f"_n_{c}")]
     grouped = timed.groupBy(F.window("timestamp", length, slide).alias("window")).agg(*aggs)
     return grouped.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        *[_exact_half_even(f"_s_{c}", f"_n_{c}").alias(f"avg_{c}") for c in WINDOW_MEASURES],
+        *[mean_half_even(f"_s_{c}", f"_n_{c}").alias(f"avg_{c}") for c in WINDOW_MEASURES],
     )
 
 

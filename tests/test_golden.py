@@ -104,12 +104,12 @@ def test_window_means(decoded):
 
 
 def test_window_means_round_half_even_exactly(spark):
-    from mixtape.streaming.queries import _exact_half_even
+    from mixtape.streaming.queries import mean_half_even
 
-    df = spark.createDataFrame([(3, 200), (1, 8), (5, 8), (-1, 1)], "s bigint, n bigint")
-    got = [r.v for r in df.select(_exact_half_even("s", "n").alias("v")).collect()]
-    # 0.015 -> 0.02 (half to even on the exact value), 0.125 -> 0.12, 0.625 -> 0.62
-    assert got == [0.02, 0.12, 0.62, -1.0]
+    df = spark.createDataFrame([(3, 200), (1, 8), (5, 8), (-1, 1), (-1, 8), (-3, 200), (7, 3), (0, 0)], "s bigint, n bigint")
+    got = [r.v for r in df.select(mean_half_even("s", "n").alias("v")).collect()]
+    # 0.015 -> 0.02 (half to even on the exact value), 0.125 -> 0.12, 0.625 -> 0.62, -0.125 -> -0.12
+    assert got == [0.02, 0.12, 0.62, -1.0, -0.12, -0.02, 2.33, None]
 
 
 def test_artist_index(decoded):
