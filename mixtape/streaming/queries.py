@@ -130,8 +130,7 @@ def streaming_genre_counts(decoded: DataFrame, genres: DataFrame) -> DataFrame:
 def distinct_artists_per_hour(decoded: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct artist URIs per event hour (HyperLogLog++ sketches, bounded state)."""
     timed = decoded.where(F.col("timestamp").isNotNull())
-    entries = timed.select(
-        F.window("timestamp", "1 hour").alias("hour"), F.explode("tracks.artist_uri").alias("artist_uri")
-    ).where(F.col("artist_uri").isNotNull())
+    # Every hour with an entry gets a row; NULL URIs are not counted (an hour of only NULLs gives 0).
+    entries = timed.select(F.window("timestamp", "1 hour").alias("hour"), F.explode("tracks.artist_uri").alias("artist_uri"))
     counted = entries.groupBy("hour").agg(F.approx_count_distinct("artist_uri", rsd).alias("artists"))
     return counted.select(F.col("hour.start").alias("hour_start"), F.col("artists").cast("bigint"))

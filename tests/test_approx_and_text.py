@@ -30,7 +30,8 @@ def _history(spark, folder):
 
 def _within(estimates: dict, exact: dict):
     assert set(estimates) == set(exact)
-    ratios = [abs(estimates[k] - exact[k]) / exact[k] for k in exact]
+    assert all(estimates[k] == 0 for k in exact if exact[k] == 0)
+    ratios = [abs(estimates[k] - exact[k]) / exact[k] for k in exact if exact[k] > 0]
     assert all(r <= 0.15 for r in ratios)
     assert sum(r <= 0.05 for r in ratios) >= 0.95 * len(ratios)
 
@@ -52,7 +53,6 @@ def test_approx_distinct_artists_per_hour(spark, folder):
     exact_df = (
         decoded.where(F.col("timestamp").isNotNull())
         .select(F.date_trunc("hour", "timestamp").alias("h"), F.explode("tracks.artist_uri").alias("a"))
-        .where(F.col("a").isNotNull())
         .groupBy("h")
         .agg(F.countDistinct("a").alias("n"))
     )

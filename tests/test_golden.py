@@ -120,3 +120,22 @@ def test_artist_index(decoded):
     assert math.isclose(got[("A", "road", 500)], 6.214608, rel_tol=1e-6)
     assert math.isclose(got[("D", "calm", 9)], 2.197225, rel_tol=1e-6)
     assert got[("B", "live", 0)] is None
+
+
+def _big_playlist(pid: str, n_tracks: int, followers: int):
+    entries = [(i, f"a{i}", f"music:track:{i}", f"music:artist:{i}", f"t{i:03d}", "music:album:x", 1, "x") for i in range(n_tracks)]
+    return (pid, f"list{pid}", None, "false", 0, n_tracks, 1, n_tracks, followers, None, n_tracks, entries)
+
+
+def test_track_trio_needs_more_than_three_tracks(spark):
+    from mixtape.schema import PLAYLIST_RAW
+
+    df = spark.createDataFrame([_big_playlist("1", 3, 500)], PLAYLIST_RAW)
+    assert R.top_playlists_per_track_group(df).count() == 0
+
+
+def test_track_trio_of_a_250_track_playlist_emits_every_triple(spark):
+    from mixtape.schema import PLAYLIST_RAW
+
+    df = spark.createDataFrame([_big_playlist("1", 250, 500)], PLAYLIST_RAW)
+    assert R.top_playlists_per_track_group(df, partitions=32).count() == 2_573_000
