@@ -124,3 +124,22 @@ def test_strict_enrich_keeps_only_full_matches(spark):
     # A/t1 is found on both sides; B/t3 misses its artist; D/t5 misses its track.
     assert [(t.pos, t.track_name, t.artist.genres) for t in rows["2"]] == [(0, "t1", ["pop"])]
     assert rows["x7Q"] == []
+
+
+def test_multiline_documents_and_json_results(spark):
+    # Made-up slice documents written as pretty-printed files, one document per file.
+    folder = tempfile.mkdtemp(prefix="docs-", dir="/tmp")
+    for i, pids in enumerate([[1, 2], [3]]):
+        with open(os.path.join(folder, f"slice{i}.json"), "w") as handle:
+            json.dump({"info": {"slice": str(i)}, "playlists": [{"pid": p, "name": f"n{p}"} for p in pids]}, handle, indent=2)
+    from mixtape.schema import SLICE_DOCUMENT
+    from mixtape.sources.playlists import read_json_documents
+
+    docs = read_json_documents(spark, folder, SLICE_DOCUMENT)
+    assert docs.count() == 2
+    pids = sorted(p.pid for r in docs.collect() for p in r.playlists)
+    assert pids == ["1", "2", "3"]
+    out = tempfile.mkdtemp(prefix="result-", dir="/tmp")
+    write_result(docs.select(F.explode("playlists").alias("p")).select("p.pid", "p.name"), out, "json")
+    write_result(docs.select(F.explode("playlists").alias("p")).select("p.pid", "p.name"), out, "json")
+    assert sorted(r.pid for r in spark.read.json(out).collect()) == ["1", "2", "3"]
