@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,13 +85,18 @@ def run_to_table(
 
 
 def wait_any(spark: SparkSession, queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Block until any query stops; surface its failure and stop the others."""
-    if timeout_s is None:
-        spark.streams.awaitAnyTermination()
-    else:
-        spark.streams.awaitAnyTermination(timeout_s)
-    failed: Callable[[StreamingQuery], bool] = lambda q: q.exception() is not None
-    errors = [q.exception() for q in queries if not q.isActive and failed(q)]
+    """Block until any query stops; if one failed, stop the others and raise its error."""
+    try:
+        if timeout_s is None:
+            spark.streams.awaitAnyTermination()
+        else:
+            spark.streams.awaitAnyTermination(timeout_s)
+    except Exception:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        raise
+    errors = [q.exception() for q in queries if not q.isActive and q.exception() is not None]
     if errors:
         for q in queries:
             if q.isActive:
