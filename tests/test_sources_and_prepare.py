@@ -143,3 +143,18 @@ def test_multiline_documents_and_json_results(spark):
     write_result(docs.select(F.explode("playlists").alias("p")).select("p.pid", "p.name"), out, "json")
     write_result(docs.select(F.explode("playlists").alias("p")).select("p.pid", "p.name"), out, "json")
     assert sorted(r.pid for r in spark.read.json(out).collect()) == ["1", "2", "3"]
+
+
+def test_batch_table_from_history_and_archive_folders(spark):
+    folder = tables("odd")
+    out = tempfile.mkdtemp(prefix="batch-table-", dir="/tmp")
+    history = spark.read.schema(PLAYLIST_RAW).parquet(os.path.join(folder, "playlists.parquet"))
+    history.write.parquet(f"{out}/history")
+    messages = spark.read.parquet(os.path.join(folder, "playlist_messages.parquet"))
+    messages.select("value").write.text(f"{out}/archive")
+    table = preparation.write_batch_playlist_table(spark, f"{out}/history", f"{out}/archive", f"{out}/table")
+    with_pid = decode_messages(messages, keep=()).where(F.col("pid").isNotNull()).count()
+    counts = {r.source: r["count"] for r in table.groupBy("source").count().collect()}
+    assert counts == {"history": history.count(), "stream": with_pid}
+    expected = preparation.build_batch_playlist_table(spark, folder)
+    assert sorted(map(repr, table.collect())) == sorted(map(repr, expected.collect()))
