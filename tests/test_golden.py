@@ -139,3 +139,10 @@ def test_track_trio_of_a_250_track_playlist_emits_every_triple(spark):
 
     df = spark.createDataFrame([_big_playlist("1", 250, 500)], PLAYLIST_RAW)
     assert R.top_playlists_per_track_group(df, partitions=32).count() == 2_573_000
+
+
+def test_ordered_outputs_follow_the_sort_keys(playlists):
+    groups = [tuple(r.group) for r in R.top_playlists_per_track_group(playlists, ordered=True).collect()]
+    assert groups == sorted(groups)
+    tracks = [r.track_name for r in R.top_playlists_per_track(playlists, ordered=True).collect()]
+    assert tracks == sorted(tracks)
