@@ -40,10 +40,26 @@ def decoded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_messages(message_stream(spark, tables_dir))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State-store partitions for a new stream query: one per core of the cluster."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def _run(spark: SparkSession, name: str, frame: DataFrame, mode: str, keys=None, initial=None, fmt="parquet") -> DataFrame:
     root = scratch_path(spark, name)
     return runner.run_to_table(
-        spark, frame, mode, f"{root}/out", f"{root}/checkpoint", keys=keys, initial=initial, fmt=fmt
+        spark,
+        frame,
+        mode,
+        f"{root}/out",
+        f"{root}/checkpoint",
+        keys=keys,
+        initial=initial,
+        fmt=fmt,
+        state_partitions=state_partitions(spark),
     )
 
 
@@ -188,7 +204,14 @@ def start_streaming_analytics(decoded: DataFrame, out_root: str, checkpoint_root
     for name, (query, mode) in ANALYTICS.items():
         frame = query(decoded)
         path = f"{out_root.rstrip('/')}/{name}"
-        handle = runner.start(frame, mode, path, f"{checkpoint_root.rstrip('/')}/{name}", trigger=trigger, query_name=None)
+        handle = runner.start(
+            frame,
+            mode,
+            path,
+            f"{checkpoint_root.rstrip('/')}/{name}",
+            trigger=trigger,
+            state_partitions=state_partitions(decoded.sparkSession),
+        )
         started[name] = (handle, path, frame, mode)
     return started
 

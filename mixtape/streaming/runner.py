@@ -18,13 +18,29 @@ def start(
     keys: list[str] | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start one query.
 
     mode `append` appends rows to a file sink; `complete` rewrites the sink with
     the whole result on every trigger; `update` merges changed rows by `keys`
-    into a versioned keyed table (see `keyed`).
+    into a versioned keyed table (see `keyed`). `state_partitions` sets the
+    number of state-store partitions of a new query (each is one task per
+    micro-batch); a restarted query keeps the number in its checkpoint.
     """
+    if state_partitions is None:
+        return _start(frame, mode, path, checkpoint, fmt, keys, trigger, query_name)
+    conf = frame.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        # The query copies the session settings when it starts.
+        return _start(frame, mode, path, checkpoint, fmt, keys, trigger, query_name)
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _start(frame, mode, path, checkpoint, fmt, keys, trigger, query_name) -> StreamingQuery:
     if mode == "append":
         return write_stream_append(frame, checkpoint, path=path, fmt=fmt, trigger=trigger, query_name=query_name)
     if mode == "complete":
@@ -71,6 +87,7 @@ def run_to_table(
     keys: list[str] | None = None,
     initial: DataFrame | None = None,
     fmt: str = "parquet",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Process everything available now through the stream, then read the sink.
 
@@ -79,7 +96,9 @@ def run_to_table(
     """
     if mode == "update" and not keyed.committed_versions(spark, path):
         keyed.initialise(path, initial if initial is not None else spark.createDataFrame([], frame.schema))
-    query = start(frame, mode, path, checkpoint, fmt=fmt, keys=keys, trigger={"availableNow": True})
+    query = start(
+        frame, mode, path, checkpoint, fmt=fmt, keys=keys, trigger={"availableNow": True}, state_partitions=state_partitions
+    )
     run_until_caught_up([query])
     return read_sink(spark, frame, mode, path, fmt)
 
