@@ -2,7 +2,7 @@
 WITH messages AS (
     SELECT msg_offset, broker_time, value, is_object,
            CASE WHEN is_object THEN value ELSE '{}' END AS v
-    FROM (SELECT msg_offset, broker_time, value,
+    FROM (SELECT msg_offset, timezone('UTC', broker_time) AS broker_time, value,
                  CASE WHEN coalesce(json_valid(value), false) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
           FROM playlist_messages)
 ),

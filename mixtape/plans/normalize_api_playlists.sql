@@ -1,7 +1,7 @@
 -- API payloads in the playlist shape: kept items numbered from 0, first artist only, derived totals.
 WITH shaped AS (
     SELECT id AS pid,
-           date_trunc('second', fetched_at) AS timestamp,
+           date_trunc('second', timezone('UTC', fetched_at)) AS timestamp,
            name,
            CAST(NULL AS VARCHAR) AS description,
            collaborative,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,12 +106,19 @@ def run_to_table(
 
 
 def wait_any(spark: SparkSession, queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Block until any query stops; if one failed, stop the others and raise its error."""
+    """Block until any of `queries` stops; if one failed, stop the others and raise its error.
+
+    Only the given queries are watched: the session-wide `awaitAnyTermination`
+    would also return for queries that ended earlier in the same session.
+    """
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
     try:
-        if timeout_s is None:
-            spark.streams.awaitAnyTermination()
-        else:
-            spark.streams.awaitAnyTermination(timeout_s)
+        while all(q.isActive for q in queries):
+            if deadline is not None and time.monotonic() >= deadline:
+                return
+            for q in queries:
+                if q.awaitTermination(1):
+                    break
     except Exception:
         for q in queries:
             if q.isActive:
