@@ -158,3 +158,13 @@ def test_batch_table_from_history_and_archive_folders(spark):
     assert counts == {"history": history.count(), "stream": with_pid}
     expected = preparation.build_batch_playlist_table(spark, folder)
     assert sorted(map(repr, table.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_drop_seen_without_a_seen_list_keeps_first_offsets(spark):
+    messages = spark.read.parquet(os.path.join(tables("odd"), "playlist_messages.parquet"))
+    decoded = decode_messages(messages)
+    got = {r.pid: r.msg_offset for r in prepare.drop_seen_playlists(decoded).collect()}
+    want = {}
+    for r in decoded.where(F.col("pid").isNotNull()).collect():
+        want[r.pid] = min(want.get(r.pid, r.msg_offset), r.msg_offset)
+    assert got == want
