@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from mixtape.streaming import heavy_hitters as H
 
