@@ -146,3 +146,14 @@ def test_ordered_outputs_follow_the_sort_keys(playlists):
     assert groups == sorted(groups)
     tracks = [r.track_name for r in R.top_playlists_per_track(playlists, ordered=True).collect()]
     assert tracks == sorted(tracks)
+
+
+def test_identity_by_pid_keeps_same_titled_playlists_apart(playlists):
+    best = {r.artist: (r.pid, r.name, r.artist_num_tracks) for r in R.best_playlist_per_artist(playlists, identity="pid").collect()}
+    # By pid, pid 1 (mix, 1000) holds A twice: ln(1000) * 2 beats road's ln(500) * 2.
+    assert best["A"] == ("1", "mix", 2)
+    trios = R.top_playlists_per_artist_group(playlists, identity="pid").collect()
+    abc = sorted((r["rank"], r.pid, r.name) for r in trios if tuple(r.groupArtists) == ("A", "B", "C"))
+    assert abc == [(1, "1", "mix"), (2, "3", "road")]
+    tracks = R.top_playlists_per_track_group(playlists, identity="pid").collect()
+    assert sorted(r.pid for r in tracks if tuple(r.group) == ("t1", "t3", "t4")) == ["1", "3"]
