@@ -8,7 +8,7 @@ also keeps the total count T and the sum D of all subtracted values. For every
 item, counter <= true count <= counter + D, and D <= T / (capacity + 1), so
 `counter + D` over-estimates by at most T / (capacity + 1).
 
-Summaries are numbered table versions like `keyed`: micro-batch b reads
+Summaries are numbered table versions (see `keyed`): micro-batch b reads
 version b and writes version b + 1, so a replayed batch rewrites the same
 version. The meta row (total and subtracted sum) has a NULL item.
 """
@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixtape.streaming.keyed import _version_path, committed_versions
+from mixtape.streaming.keyed import version_path, committed_versions
 
 SUMMARY = "item string, counter bigint, total bigint, subtracted bigint"
 
@@ -64,23 +64,23 @@ def summary_batches(root: str, item_col: str, capacity: int) -> Callable[[DataFr
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = spark.read.schema(SUMMARY).parquet(_version_path(root, batch_id))
+        previous = spark.read.schema(SUMMARY).parquet(version_path(root, batch_id))
         counts = batch.where(F.col(item_col).isNotNull()).groupBy(F.col(item_col).alias("item")).agg(
             F.count(F.lit(1)).alias("n")
         )
-        merge_counts(previous, counts, capacity).write.mode("overwrite").parquet(_version_path(root, batch_id + 1))
+        merge_counts(previous, counts, capacity).write.mode("overwrite").parquet(version_path(root, batch_id + 1))
 
     return apply
 
 
 def initialise(spark: SparkSession, root: str) -> None:
     if not committed_versions(spark, root):
-        empty_summary(spark).write.mode("overwrite").parquet(_version_path(root, 0))
+        empty_summary(spark).write.mode("overwrite").parquet(version_path(root, 0))
 
 
 def read_summary(spark: SparkSession, root: str) -> DataFrame:
     versions = committed_versions(spark, root)
-    return spark.read.schema(SUMMARY).parquet(_version_path(root, versions[-1]))
+    return spark.read.schema(SUMMARY).parquet(version_path(root, versions[-1]))
 
 
 def heavy_hitters(summary: DataFrame, share: float) -> DataFrame:

@@ -1,10 +1,15 @@
 """A table keyed by columns, merged from micro-batches.
 
-File sinks cannot update rows in place, so the table is kept as numbered
-versions under one folder: micro-batch `b` reads version `b`, merges its rows
-and writes version `b + 1`. A micro-batch replayed after a failure writes the
-same version from the same input, so each message applies once in effect.
-Version 0 holds the initial rows (for example a history snapshot).
+File sinks cannot update rows in place, so the table is hash-bucketed by its
+key into a fixed number of folder partitions, and each micro-batch replaces
+only the buckets its rows fall in (dynamic partition overwrite): a batch
+costs the size of the buckets it touches, not of the whole table. The merged
+buckets are first written to a staging folder for the batch, because Spark
+cannot overwrite a path it is reading. Replacing rows by key is idempotent, so
+a micro-batch replayed after a failure leaves the same table.
+
+The numbered-version helpers at the end serve merges that are not idempotent
+(such as adding counts): micro-batch `b` reads version `b` and writes `b + 1`.
 """
 
 from __future__ import annotations
@@ -12,10 +17,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
-def _version_path(root: str, version: int) -> str:
+def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version:012d}"
 
 
@@ -38,18 +44,35 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(versions)
 
 
-def initialise(root: str, initial: DataFrame) -> None:
-    """Write version 0 from the initial rows."""
-    initial.write.mode("overwrite").parquet(_version_path(root, 0))
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
 
 
-def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """The latest committed version of the table."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {root}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(_version_path(root, versions[-1]))
+def _with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+
+
+def _table(root: str) -> str:
+    return f"{root.rstrip('/')}/table"
+
+
+def is_initialised(spark: SparkSession, root: str) -> bool:
+    fs, path = _hadoop_fs(spark, f"{_table(root)}/_SUCCESS")
+    return fs.exists(path)
+
+
+def initialise(root: str, initial: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write the initial rows, bucketed by key."""
+    _with_bucket(initial, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(_table(root))
+
+
+def _bucketed_schema(schema: StructType) -> StructType:
+    return StructType([f for f in schema.fields if f.name != BUCKET] + [StructField(BUCKET, IntegerType())])
+
+
+def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The current rows of the table (with `schema`, which also serves an empty table)."""
+    return spark.read.schema(_bucketed_schema(schema)).parquet(_table(root)).drop(BUCKET)
 
 
 def replace_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -58,17 +81,26 @@ def replace_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> D
     return kept.unionByName(updates.select(*current.columns))
 
 
-def merge_batches(
-    root: str,
-    keys: list[str],
-    merge: Callable[[DataFrame, DataFrame, list[str]], DataFrame] = replace_by_key,
-) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function that merges each micro-batch into the versioned table."""
+def merge_batches(root: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function that replaces, by key, the rows of each micro-batch in the bucketed table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        base = spark.read.parquet(_version_path(root, batch_id))
-        merged = merge(base, batch, keys)
-        merged.write.mode("overwrite").parquet(_version_path(root, batch_id + 1))
+        updates = _with_bucket(batch, keys, buckets)
+        # At most `buckets` small integers reach the driver.
+        touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = spark.read.schema(_bucketed_schema(batch.schema)).parquet(_table(root)).where(F.col(BUCKET).isin(touched))
+        merged = replace_by_key(current, updates.select(*current.columns), keys)
+        staged = f"{root.rstrip('/')}/staging/batch={batch_id}"
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
+        (
+            spark.read.parquet(staged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(_table(root))
+        )
 
     return apply

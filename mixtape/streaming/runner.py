@@ -26,7 +26,7 @@ def start(
 
     mode `append` appends rows to a file sink; `complete` rewrites the sink with
     the whole result on every trigger; `update` merges changed rows by `keys`
-    into a versioned keyed table (see `keyed`). `state_partitions` sets the
+    into a bucketed keyed table (see `keyed`). `state_partitions` sets the
     number of state-store partitions of a new query (each is one task per
     micro-batch); a restarted query keeps the number in its checkpoint.
     """
@@ -94,10 +94,10 @@ def run_to_table(
     """Process everything available now through the stream, then read the sink.
 
     For `update` mode the keyed table starts from `initial` (or empty rows of the
-    frame's schema) unless a version already exists, so restarts continue.
+    frame's schema) unless it already exists, so restarts continue.
     """
-    if mode == "update" and not keyed.committed_versions(spark, path):
-        keyed.initialise(path, initial if initial is not None else spark.createDataFrame([], frame.schema))
+    if mode == "update" and not keyed.is_initialised(spark, path):
+        keyed.initialise(path, initial if initial is not None else spark.createDataFrame([], frame.schema), keys)
     query = start(
         frame, mode, path, checkpoint, fmt=fmt, keys=keys, trigger={"availableNow": True}, state_partitions=state_partitions
     )
