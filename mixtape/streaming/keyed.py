@@ -52,6 +52,11 @@ def _with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
 
 
+def _bucketed_write(df: DataFrame):
+    """A writer that puts each bucket in its own folder, one file per bucket."""
+    return df.repartition(BUCKET).write.partitionBy(BUCKET)
+
+
 def _table(root: str) -> str:
     return f"{root.rstrip('/')}/table"
 
@@ -63,7 +68,7 @@ def is_initialised(spark: SparkSession, root: str) -> bool:
 
 def initialise(root: str, initial: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
     """Write the initial rows, bucketed by key."""
-    _with_bucket(initial, keys, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(_table(root))
+    _bucketed_write(_with_bucket(initial, keys, buckets)).mode("overwrite").parquet(_table(root))
 
 
 def _bucketed_schema(schema: StructType) -> StructType:
@@ -94,13 +99,8 @@ def merge_batches(root: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) ->
         current = spark.read.schema(_bucketed_schema(batch.schema)).parquet(_table(root)).where(F.col(BUCKET).isin(touched))
         merged = replace_by_key(current, updates.select(*current.columns), keys)
         staged = f"{root.rstrip('/')}/staging/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(_table(root))
-        )
+        _bucketed_write(merged).mode("overwrite").parquet(staged)
+        restaged = spark.read.schema(_bucketed_schema(batch.schema)).parquet(staged)
+        _bucketed_write(restaged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(_table(root))
 
     return apply
