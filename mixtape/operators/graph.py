@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixtape.operators.cooccurrence import item_pids, pair_counts
-from mixtape.session import default_parallelism, scratch_path, shared_dir
+from mixtape.session import default_parallelism, remove_scratch, scratch_path, shared_dir
 
 
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
@@ -105,33 +105,47 @@ def pagerank(
     return ranks.select(F.col("node").alias("artist_uri"), F.col("r").alias("pagerank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """(node, component, size): the smallest node of each connected component, by min-label propagation.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node in its neighbourhood."""
+    both = edges.union(edges.select("b", "a"))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
-    Each round is one job writing the labels as a table in the shared
-    checkpoint folder, and stops when no label changed.
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    return down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node that has an edge: the smallest node it can reach.
+
+    `edges` has two columns of one orderable type. Large-star and small-star steps
+    alternate until a round changes nothing; the links then form one star per
+    component. Chains halve in every round, so long ones need few rounds. Each round
+    is a table in the shared checkpoint folder, and older rounds are removed.
     """
-    _ensure_checkpoint_dir(nodes)
-    spark = nodes.sparkSession
+    spark = edges.sparkSession
     root = scratch_path(spark, "components")
-    directed = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = _links(directed.select(F.col("a").alias("node"), F.col("b").alias("dst")).repartition(default_parallelism(spark), "node"))
-    nodes.select("node", F.col("node").alias("label")).write.mode("overwrite").parquet(f"{root}/round=0")
-    labels = spark.read.parquet(f"{root}/round=0")
-    for i in range(1, max_iter + 1):
-        offers = links.join(labels, "node").groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
-        updated = labels.join(offers, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        updated.write.mode("overwrite").parquet(f"{root}/round={i}")
-        written = spark.read.parquet(f"{root}/round={i}")
-        changed = written.where(F.col("_changed")).limit(1).count()
-        labels = written.drop("_changed")
-        if changed == 0:
-            break
-    links.unpersist()
+    current, before, i = edges.toDF("a", "b").where("a <> b").distinct(), None, 0
+    while True:
+        current.write.parquet(f"{root}/round={i}")
+        current = spark.read.parquet(f"{root}/round={i}")
+        state = tuple(current.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first())
+        if i > 1:
+            remove_scratch(spark, f"{root}/round={i - 2}")
+        if state == before or not state[0]:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("label"))
+        before, i = state, i + 1
+        current = _small_star(_large_star(current)).where("a <> b").distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, component, size): the smallest node of each connected component, nodes without edges included."""
+    found = component_labels(edges.select("a", "b"))
+    labels = nodes.select("node").join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node"), F.col("label").alias("component"), "size")
 

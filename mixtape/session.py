@@ -57,6 +57,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/mixtape/{name}-{uuid.uuid4().hex}"
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made with `scratch_path`, on whatever store it lies."""
+    if f"{shared_dir(spark)}/mixtape/" not in path:
+        raise ValueError(f"not a scratch folder: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Number of tasks to spread generated rows over: the cluster's cores, at least the shuffle width."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
