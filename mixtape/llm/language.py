@@ -62,7 +62,7 @@ def _costs(counts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndar
     symbol, in the same shape. An unseen context costs nothing to leave.
     """
     total, kinds = counts.sum(axis=1), (counts > 0).sum(axis=1)
-    escape = np.where(total > 0, np.log((total + kinds) / np.maximum(kinds, 1)), 0.0)
+    escape = np.where(total > 0, np.log(np.maximum(total + kinds, 1) / np.maximum(kinds, 1)), 0.0)
     seen = np.log(np.maximum(total + kinds, 1))[:, None] - np.log(np.maximum(counts, 1))
     return np.where(counts > 0, seen, escape[:, None] + shorter), escape
 
@@ -105,11 +105,11 @@ class LanguageModel:
             self.shorter[:, k] = cost.reshape(-1)
             context = quad // SYMBOLS
             total, kinds = np.bincount(context, n, size), np.bincount(context, minlength=size)
-            escape = np.where(total > 0, np.log((total + kinds) / np.maximum(kinds, 1)), 0.0)
+            escape = np.where(total > 0, np.log(np.maximum(total + kinds, 1) / np.maximum(kinds, 1)), 0.0)
             self.escapes[:, k] = escape
             self.costs[:, k] = escape[self.quads // SYMBOLS] + cost.reshape(-1)[self.quads % size]
             at = np.searchsorted(self.quads, quad)
-            self.costs[at, k] = np.log(total + kinds)[context] - np.log(n)
+            self.costs[at, k] = np.log(np.maximum(total + kinds, 1))[context] - np.log(n)
 
     def code_lengths(self, block: W.Block, row_of: np.ndarray) -> np.ndarray:
         """Nats that each language needs for each document; `row_of` is `index()`."""
