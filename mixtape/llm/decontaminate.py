@@ -20,7 +20,7 @@ from mixtape.llm.fm_index import FMIndex
 from mixtape.session import scratch_path
 
 _PASS_BYTES = 16 << 20  # text of evaluation items searched in one pass
-_SHARD_BYTES = 16 << 20  # text of documents under one index
+_SHARD_BYTES = 4 << 20  # text of documents under one index
 _GAP = 1  # symbol between indexed stretches
 
 

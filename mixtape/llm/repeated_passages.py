@@ -60,7 +60,7 @@ def _by_slot(counters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _sketcher(window: int, width_bits: int, depth: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in W.blocks(batch["text"], 4 * W.BLOCK_BYTES):
+            for block in W.blocks(batch["text"], 2 * W.BLOCK_BYTES):
                 found = W.split_words(block)
                 hashes, at = W.window_hashes(W.hash_words(block, found), found.first, window)
                 order = np.argsort(hashes, kind="stable")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -114,7 +114,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """_BASE and its inverse modulo 2^64, to the powers 0 .. n - 1."""
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = -(-n // (1 << 18)) << 18
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
