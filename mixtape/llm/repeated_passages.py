@@ -60,30 +60,33 @@ def _by_slot(counters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _sketcher(window: int, width_bits: int, depth: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in W.blocks(batch["text"], 2 * W.BLOCK_BYTES):
+            parts = []
+            for block in W.blocks(batch["text"]):
                 found = W.split_words(block)
                 hashes, at = W.window_hashes(W.hash_words(block, found), found.first, window)
-                order = np.argsort(hashes, kind="stable")
-                hashes, owner = hashes[order], np.searchsorted(found.first, at[order], side="right")
-                heads = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-                tails = np.r_[heads[1:], len(hashes)] - 1
-                several = owner[heads] != owner[tails]
-                rows = []
-                for row in range(depth):
-                    counters = _counters(hashes[heads], row, width_bits)
-                    order = np.argsort(counters, kind="stable")
-                    seen, twice = counters[order], several[order]
-                    first = np.flatnonzero(np.diff(seen, prepend=-1))
-                    if len(seen):
-                        twice = np.logical_or.reduceat(twice, first) | (np.diff(np.r_[first, len(seen)]) > 1)
-                        seen = seen[first]
-                    rows += [(row, slot, pack_sorted(part), False) for slot, part in _by_slot(seen)]
-                    rows += [(row, slot, pack_sorted(part), True) for slot, part in _by_slot(seen[twice])]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.bool_()))],
-                        names=["row", "slot", "counters", "twice"],
-                    )
+                parts.append((hashes, block.first + np.searchsorted(found.first, at, side="right")))
+            if not sum(len(hashes) for hashes, _ in parts):
+                continue
+            hashes, owner = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(hashes, kind="stable")
+            hashes, owner = hashes[order], owner[order]
+            heads = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+            several = owner[heads] != owner[np.r_[heads[1:], len(hashes)] - 1]
+            hashes = hashes[heads]
+            rows = []
+            for row in range(depth):
+                counters = _counters(hashes, row, width_bits)
+                order = np.argsort(counters)
+                seen = counters[order]
+                first = np.flatnonzero(np.r_[True, seen[1:] != seen[:-1]])
+                twice = np.logical_or.reduceat(several[order], first) | (np.diff(np.r_[first, len(seen)]) > 1)
+                seen = seen[first]
+                rows += [(row, slot, pack_sorted(part), False) for slot, part in _by_slot(seen)]
+                rows += [(row, slot, pack_sorted(part), True) for slot, part in _by_slot(seen[twice])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.bool_()))],
+                names=["row", "slot", "counters", "twice"],
+            )
 
     return sketch
 
@@ -192,7 +195,7 @@ def _candidate_finder(bits, window: int, width_bits: int, buckets: int):
 
 
 def _settle(table: pa.Table) -> pa.Table:
-    """Of one bucket: the windows that an earlier document holds too, by document row."""
+    """Of one bucket: the windows that an earlier document holds too, packed by groups of document rows."""
     keys, tails, ids, rows, starts, done = [], [], [], [], [], []
     for part in table.to_pylist():
         owner, own_starts = np.frombuffer(part["owners"], "<u4"), np.frombuffer(part["starts"], "<u4")
@@ -214,7 +217,25 @@ def _settle(table: pa.Table) -> pa.Table:
         later = doc > doc[heads][np.cumsum(heads) - 1]
         done.append((row[order][later], start[order][later]))
     row, start = (np.concatenate(c) for c in zip(*done))
-    order = np.argsort(row, kind="stable")
+    groups = table["groups"][0].as_py()
+    order = np.lexsort((start, row, row % groups))
+    row, start = row[order], start[order]
+    cuts = np.searchsorted(row % groups, np.arange(groups + 1))
+    filled = np.flatnonzero(np.diff(cuts))
+    return pa.table(
+        {
+            "rows_group": pa.array(filled, pa.int32()),
+            "rows": pa.array([row[cuts[k] : cuts[k + 1]].tobytes() for k in filled], pa.binary()),
+            "starts": pa.array([start[cuts[k] : cuts[k + 1]].tobytes() for k in filled], pa.binary()),
+        }
+    )
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """One row for each document row of a group: where its removed windows start."""
+    row = np.concatenate([np.frombuffer(b, np.int64) for b in table["rows"].to_pylist()])
+    start = np.concatenate([np.frombuffer(b, "<u4") for b in table["starts"].to_pylist()])
+    order = np.lexsort((start, row))
     row, start = row[order], start[order]
     cuts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]]) if len(row) else np.zeros(0, np.int64)
     lists = pa.ListArray.from_arrays(pa.array(np.r_[cuts, len(row)], pa.int32()), pa.array(start.astype(np.int32)))
@@ -234,9 +255,9 @@ def _remover(window: int):
                 for i in range(len(block)):
                     a, b = int(found.first[i]), int(found.first[i + 1])
                     steps = np.zeros(b - a + 1, np.int64)
-                    for starts in lists[block.first + i] or ():
-                        np.add.at(steps, starts, 1)
-                        np.add.at(steps, np.asarray(starts) + window, -1)
+                    starts = np.asarray(lists[block.first + i] or (), np.int64)
+                    np.add.at(steps, starts, 1)
+                    np.add.at(steps, starts + window, -1)
                     keep = np.cumsum(steps)[: b - a] == 0
                     spans = zip(found.start[a:b][keep].tolist(), found.end[a:b][keep].tolist())
                     n_words.append(b - a)
@@ -275,12 +296,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, width_bits: int
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _GROUP_BYTES + 1)
     bits = spark.sparkContext.broadcast(repeated_counters(docs, window, width_bits, depth))
-    windows = (
+    removed = (
         docs.mapInArrow(_candidate_finder(bits, window, width_bits, buckets), _CANDIDATES_DDL)
+        .withColumn("groups", F.lit(buckets))
         .groupBy("bucket")
-        .applyInArrow(_settle, "row_key long, starts array<int>")
+        .applyInArrow(_settle, "rows_group int, rows binary, starts binary")
+        .groupBy("rows_group")
+        .applyInArrow(_gather, "row_key long, starts array<int>")
     )
-    removed = windows.groupBy("row_key").agg(F.collect_list("starts").alias("starts"))
     return (
         docs.join(removed, "row_key", "left")
         .select("doc_id", "text", "starts")
