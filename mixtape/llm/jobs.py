@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixtape.llm.decontaminate import find_benchmark_passages
 from mixtape.llm.language import fit_languages, identify_language
+from mixtape.llm.packing import pack_documents
 from mixtape.llm.repeated_passages import remove_repeated_passages
+from mixtape.llm.secrets import find_secrets, span_list
 from mixtape.llm.simhash import simhash_groups
+from mixtape.llm.similar_lines import remove_similar_lines
+from mixtape.llm.syncmers import compare_with_edits
+from mixtape.llm.token_store import read_token_shards, write_token_shards
 from mixtape.llm.toxicity import fit_toxicity, score_toxicity
+from mixtape.session import scratch_path
 
 
 def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -30,6 +38,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated_passages(_read(spark, tables_dir, "documents")).drop("kept")
 
 
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document: how many of each known kind, and where they and random-looking strings lie."""
+    found = find_secrets(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.sha2(span_list(F.col("base_spans")), 256).alias("base_sha256")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), base, span_list(F.col("spans")).alias("spans"))
+
+
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluation items that each document quotes, and how many of its words that touches."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
@@ -45,10 +64,42 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents into token shards, and read back where each one lies and what it holds."""
+    path = scratch_path(spark, "token-shards")
+    write_token_shards(_read(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    return read_token_shards(spark, path, with_ids=False)
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well fingerprints tell a half-rewritten document from an unrelated one."""
+    return compare_with_edits(_read(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in training sequences of at most 2048 tokens, alike ones side by side."""
+    return pack_documents(_read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+
+
+def documents_without_similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without lines that equal or resemble an earlier one."""
+    return remove_similar_lines(_read(spark, tables_dir, "documents"))
+
+
+def labels_to_learn_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of the two thirds of the documents that toxicity is learnt from."""
+    return _read(spark, tables_dir, "labels").where(_fold(3) != 1)
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is toxic, learnt from the labels of two thirds of them."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
-    model = fit_toxicity(docs, _read(spark, tables_dir, "labels").where(_fold(3) != 1))
+    model = fit_toxicity(docs, labels_to_learn_from(spark, tables_dir))
     return score_toxicity(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted", "passages")
 
 
