@@ -2,9 +2,9 @@
 
 A line is the set of its five-word shingles. Equal lines are merged first. Shingles are
 ordered by how rare they are; two sets with a Jaccard similarity of t must share one of
-their first n - ceil(t * n) + 1 shingles, so only these prefixes are joined. Set sizes and
-the place of the shared shingle rule out most of the pairs, and the rest are verified on
-the whole sets.
+their first n - ceil(t * n) + 1 shingles, so only these prefixes are joined. Set sizes, the
+place of the shared shingle and a small bitmap of each set rule out nearly all other pairs
+inside that join, and the rest are verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ _BROADCAST_LINES = 500_000  # eight bytes each
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    # Splitting at a plain space takes a fraction of the time, and few lines have other blanks.
+    blanks = line.rlike(r"[\x09-\x0D]")
+    return F.array_remove(F.when(blanks, F.split(line, r"[\x20\x09-\x0D]")).otherwise(F.split(line, " ")), "")
 
 
 def _shingles(words: Column, k: int) -> Column:
@@ -72,17 +74,21 @@ def similar_lines(lines: DataFrame, threshold: float = 0.8, shingle: int = 5) ->
     )
     size = F.size("sorted")
     prefix = F.slice("sorted", F.lit(1), size - F.ceil(size * threshold).cast("int") + 1)
+    # One of 64 bits for each shingle: sets differ in at least as many shingles as these bits.
+    bits = F.aggregate("sorted", F.lit(0).cast("long"), lambda all_, s: all_.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(F.lit(63)).cast("int"))))
     places = (
         lines.select("line_key", ordered.alias("sorted"))
-        .select("line_key", size.alias("size"), F.posexplode(prefix).alias("at", "token"))
-        .groupBy("token", "line_key", "size", "at").agg(F.lit(1).alias("one")).drop("one")
+        .select("line_key", size.alias("size"), bits.alias("bits"), F.posexplode(prefix).alias("at", "token"))
+        .groupBy("token", "line_key").agg(*(F.first(c).alias(c) for c in ("size", "bits", "at")))
     )
     a, b = places.alias("a"), places.alias("b")
     larger, smaller = F.greatest("a.size", "b.size"), F.least("a.size", "b.size")
     possible = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
     needed = F.ceil((F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-9)
+    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    alike = (smaller >= larger * threshold) & (possible >= needed) & (differing <= F.col("a.size") + F.col("b.size") - 2 * needed)
     pairs = (
-        a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line_key") < F.col("b.line_key")) & (smaller >= larger * threshold) & (possible >= needed))
+        a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line_key") < F.col("b.line_key")) & alike)
         .select(F.col("a.line_key").alias("x"), F.col("b.line_key").alias("y")).distinct()
     )
     path = scratch_path(spark, "line-pairs")
