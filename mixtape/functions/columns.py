@@ -59,3 +59,13 @@ def release_year(release_date) -> Column:
     head = F.substring(_col(release_date), 1, 4)
     year = F.when(head.rlike("^[0-9]{4}$"), head.cast("int"))
     return F.when((year >= 1900) & (year <= 2100), year)
+
+
+def utc_hour(time: Column) -> Column:
+    """Start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
+
+
+def utc_day(time: Column) -> Column:
+    """UTC date, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(time) / 86400).cast("int"))

@@ -9,6 +9,8 @@ round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,16 +50,14 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float | None = None,
-    max_iter: int = 500,
+    tol: float = 1e-9,
 ) -> DataFrame:
     """PageRank on an undirected weighted graph; nodes without edges spread their rank evenly.
 
     Iterates r' = (1 - d)/n + d * (sum of r(a) * w(a,b) / W(a) over neighbours
-    + dangling mass / n) until the L1 change falls below `tol` (by default
-    1e-8 / n, which bounds every value's remaining error well under 1e-6 of the
-    smallest possible rank). Each round is one job that writes the new ranks as
-    a table in the shared checkpoint folder; the round's L1 change and the next
+    + dangling mass / n) until no rank changes by more than `tol` of itself, a test
+    that means the same for any number of nodes. Each round is one job that writes the new ranks as
+    a table in the shared checkpoint folder; the round's largest change and the next
     dangling mass are read from that small table.
     """
     _ensure_checkpoint_dir(nodes)
@@ -66,7 +66,6 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("artist_uri"), F.lit(0.0).alias("pagerank"))
-    tol = 1e-8 / n if tol is None else tol
     directed = edges.select(F.col("a").alias("node"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("node"), F.col("a").alias("dst"), "w")
     )
@@ -81,7 +80,7 @@ def pagerank(
     ranks = spark.read.parquet(f"{root}/round=0").drop("_old")
     dangling = ranks.where(~F.col("linked")).agg(F.sum("r")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         contrib = links.join(ranks.select("node", "r"), "node").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("r") * F.col("share")).alias("c")
         )
@@ -94,7 +93,7 @@ def pagerank(
         updated.write.mode("overwrite").parquet(f"{root}/round={i}")
         written = spark.read.parquet(f"{root}/round={i}")
         stats = written.agg(
-            F.sum(F.abs(F.col("r") - F.col("_old"))).alias("delta"),
+            F.max(F.abs(F.col("r") - F.col("_old")) / F.col("r")).alias("delta"),
             F.sum(F.when(~F.col("linked"), F.col("r")).otherwise(0.0)).alias("dangling"),
         ).first()
         ranks = written.drop("_old")

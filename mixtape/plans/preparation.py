@@ -33,13 +33,9 @@ def load_playlist_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_playlists_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive the raw message values as JSON Lines, then scan them with an inferred schema.
-
-    Inference keeps fields the declared schema does not name (such as the
-    messages' `timestamp`); malformed lines land in `_corrupt_record`.
-    """
+    """Store the playlist history as JSON Lines, then scan it with an inferred schema."""
     folder = scratch_path(spark, "playlists_json")
-    _messages(spark, tables_dir).select("value").write.mode("overwrite").text(folder)
+    spark.read.parquet(_path(tables_dir, "playlists")).write.json(folder)
     return scan_inferred(spark, folder)
 
 
@@ -158,10 +154,16 @@ def publish_new_playlists(spark: SparkSession, messages: DataFrame, outbox: str,
     already = _outbox_pids(spark, outbox)
     fresh = messages if already is None else messages.join(already, "pid", "left_anti")
     target = f"{outbox.rstrip('/')}/batch={batch_name}"
-    fresh.select("pid", "value").write.mode("overwrite").parquet(target)
+    if not _exists(spark, f"{target}/_SUCCESS"):  # a batch that was sent stays as it is
+        fresh.select("pid", "value").write.mode("overwrite").parquet(target)
     return spark.read.schema(OUTBOX).parquet(target)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def _outbox_pids(spark: SparkSession, outbox: str) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(outbox)

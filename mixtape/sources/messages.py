@@ -51,18 +51,43 @@ def decode_messages(messages: DataFrame, value_col: str = "value", keep: tuple[s
     seconds. A value that is not a JSON object gives NULL playlist fields.
     """
     body = F.from_json(F.col(value_col).cast("string"), MESSAGE_BODY)
-    parsed = messages.select(*keep, body.alias("_m"))
+    parsed = messages.withColumn("_v", one_object(F.col(value_col))).withColumn("_m", F.when(F.col("_v").isNotNull(), body))
     cols = [F.col(k) for k in keep]
     cols.append(F.timestamp_seconds(F.col("_m.timestamp")).alias("timestamp"))
+    return parsed.select(*cols, *playlist_fields("_m", "_v"))
+
+
+def one_object(value: Column) -> Column:
+    """The value as a VARIANT if its text is exactly one JSON object, else NULL.
+
+    The parser ignores text after the first JSON value, so the text is parsed as the only
+    element of an array.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
+    first, second = (F.try_variant_get(array, f"$[{i}]", "variant") for i in (0, 1))
+    return F.when(second.isNull() & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
+def playlist_fields(parsed: str, variant: str) -> list[Column]:
+    """The playlist columns of a struct, with text fields NULL where the JSON had another type.
+
+    `pid` may be a number as well, and `collaborative` a boolean.
+    """
+    also = {"pid": is_number_type, "collaborative": lambda kind: kind == "BOOLEAN"}
+    cols = []
     for c in PLAYLIST_COLUMNS:
-        field = F.col(f"_m.{c}")
+        field = F.col(f"{parsed}.{c}")
+        if c in ("pid", "name", "description", "collaborative"):
+            kind = _member_type(f"$.{c}", variant)
+            fits = kind == "STRING"
+            field = F.when(fits | also[c](kind) if c in also else fits, field)
         cols.append(collaborative_flag(field).alias(c) if c == "collaborative" else field.alias(c))
-    return parsed.select(*cols)
+    return cols
 
 
-def _member_type(path: str) -> Column:
-    """VARIANT type name of one member of the parsed value `_v`."""
-    return F.expr(f"schema_of_variant(try_variant_get(_v, '{path}', 'variant'))")
+def _member_type(path: str, variant: str = "_v") -> Column:
+    """VARIANT type name of one member of a parsed value."""
+    return F.schema_of_variant(F.try_variant_get(F.col(variant), path, "variant"))
 
 
 def json_checks(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -71,13 +96,17 @@ def json_checks(df: DataFrame, value_col: str = "value") -> DataFrame:
     `is_object`: the value is one JSON object. `pid_type` and `timestamp_type`:
     the VARIANT type name of those members (NULL when absent, VOID when null).
     """
-    with_variant = df.withColumn("_v", F.expr(f"try_parse_json(CAST({value_col} AS STRING))"))
-    is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
+    with_variant = df.withColumn("_v", one_object(F.col(value_col)))
+    is_object = F.col("_v").isNotNull()
+    # A number written with a fraction, such as 1772323200.0, is typed like an integer but decodes to NULL.
+    kind = _member_type("$.timestamp")
+    decoded = F.from_json(F.col(value_col).cast("string"), "timestamp BIGINT")["timestamp"]
+    timestamp_type = F.when(is_integer_type(kind) & decoded.isNull(), F.lit("DOUBLE")).otherwise(kind)
     return with_variant.select(
         "*",
         is_object.alias("is_object"),
         F.when(is_object, _member_type("$.pid")).alias("pid_type"),
-        F.when(is_object, _member_type("$.timestamp")).alias("timestamp_type"),
+        F.when(is_object, timestamp_type).alias("timestamp_type"),
     ).drop("_v")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixtape.functions.columns import playlist_index
+from mixtape.functions.columns import playlist_index, utc_hour
 
 WINDOW_MEASURES = ["num_tracks", "num_albums", "num_followers", "duration_ms", "num_artists"]
 
@@ -100,7 +100,7 @@ def artist_hour_playlist_counts(decoded: DataFrame) -> DataFrame:
     """Entries per (event hour, artist URI, pid): the state behind hourly artist trends."""
     timed = decoded.where(F.col("timestamp").isNotNull())
     entries = timed.select(
-        F.date_trunc("hour", "timestamp").alias("hour_start"),
+        utc_hour(F.col("timestamp")).alias("hour_start"),
         F.explode("tracks.artist_uri").alias("artist_uri"),
         "pid",
     )

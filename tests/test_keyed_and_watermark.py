@@ -17,7 +17,7 @@ def test_replayed_batch_leaves_the_same_table_and_touches_only_its_buckets(spark
     root = tempfile.mkdtemp(prefix="keyed-", dir="/tmp")
     base = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "pid string, v bigint")
     keyed.initialise(root, base, ["pid"], buckets=16)
-    merge = keyed.merge_batches(root, ["pid"], buckets=16)
+    merge = keyed.merge_batches(root, ["pid"])
     batch = spark.createDataFrame([("k3", 300), ("new", 1)], "pid string, v bigint")
     merge(batch, 0)
     first = sorted(tuple(r) for r in keyed.read_latest(spark, root, base.schema).collect())
@@ -25,7 +25,7 @@ def test_replayed_batch_leaves_the_same_table_and_touches_only_its_buckets(spark
     again = sorted(tuple(r) for r in keyed.read_latest(spark, root, base.schema).collect())
     want = sorted([(f"k{i}", 300 if i == 3 else i) for i in range(200)] + [("new", 1)])
     assert first == again == want
-    staged = spark.read.parquet(os.path.join(root, "staging", "batch=0"))
+    staged = spark.read.parquet(os.path.join(root, "staging", "batch", "batch=0"))
     assert staged.select("_bucket").distinct().count() <= 2
 
 
@@ -33,7 +33,7 @@ def test_empty_keyed_table_takes_updates(spark):
     root = tempfile.mkdtemp(prefix="keyed-", dir="/tmp")
     schema = "pid string, v bigint"
     keyed.initialise(root, spark.createDataFrame([], schema), ["pid"], buckets=4)
-    keyed.merge_batches(root, ["pid"], buckets=4)(spark.createDataFrame([("a", 1)], schema), 0)
+    keyed.merge_batches(root, ["pid"])(spark.createDataFrame([("a", 1)], schema), 0)
     rows = keyed.read_latest(spark, root, spark.createDataFrame([], schema).schema).collect()
     assert [tuple(r) for r in rows] == [("a", 1)]
 
