@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mixtape.llm import words as W
 from mixtape.session import scratch_path
 
-PREFIXES = (4, 5)  # bytes at the start of a word that count as tokens of their own
+PREFIXES = (5, 6)  # bytes at the start of a word that count as tokens of their own
 
 
 @dataclass
@@ -55,12 +55,13 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             label = np.repeat(toxic[block.first : block.first + len(block)], np.diff(found.first))
             # A word no longer than a prefix yields the same hash again; it counts once.
             once = [np.ones(len(label), bool)] + [found.end - found.start > n for n in PREFIXES]
-            token = np.concatenate([h[o] for h, o in zip(hashes, once)])
-            label = np.concatenate([label[o] for o in once])
-            token, where = np.unique(token, return_inverse=True)
+            before = np.r_[np.zeros(2, np.uint64), hashes[0]]
+            before = W.mix(before[1:-1] + W.mix(before[:-2]))
+            token, context, label = (np.concatenate([x[o] for x, o in zip(parts, once)]) for parts in (hashes, [before] * len(once), [label] * len(once)))
+            _, first = np.unique(W.mix(token ^ context) + label.astype(np.uint64), return_index=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(token.view(np.int64)), *(pa.array(np.bincount(where, w, len(token)).astype(np.int64)) for w in (label, 1 - label))],
-                names=["token", "toxic", "clean"],
+                [pa.array(token[first].view(np.int64)), pa.array(context[first].view(np.int64)), pa.array(label[first])],
+                names=["token", "context", "toxic"],
             )
 
 
@@ -164,7 +165,7 @@ def _scored_sample(model: ToxicityModel):
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_tokens: int = 50_000, prior: float = 1000.0, cost: float = 0.25
+    docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_tokens: int = 50_000, prior: float = 1000.0, cost: float = 0.25
 ) -> ToxicityModel:
     """Learn token log-odds and their calibration from labelled documents.
 
@@ -181,21 +182,22 @@ def fit_toxicity(
     path = scratch_path(spark, "toxicity-sample")
     docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").write.parquet(path)
     sample = spark.read.parquet(path).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(8)))
+    # A token counts once for each different pair of words before it. Copies of a toxic document
+    # repeat all of its words, but not in new places.
     counts = (
-        sample.where("part < 4").select("text", "toxic").mapInArrow(_count_tokens, "token long, toxic long, clean long")
-        .groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        sample.where("part < 4").select("text", "toxic").mapInArrow(_count_tokens, "token long, context long, toxic long")
+        .distinct().groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     )
     total = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     n1, n0 = (float(x or 0) for x in total)
     alpha = (F.col("toxic") + F.col("clean")) * (prior / max(n1 + n0, 1.0))
     hits, misses = F.col("toxic") + alpha, F.col("clean") + alpha
     odds = F.log(hits / (n1 + prior - hits)) - F.log(misses / (n0 + prior - misses))
+    # Likelihood ratio against a token that falls to both classes by their size; 14 is passed by chance once in about ten million.
+    parts = [F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / ((F.col("toxic") + F.col("clean")) * (n / max(n1 + n0, 1.0))))).otherwise(0.0) for c, n in (("toxic", n1), ("clean", n0))]
     telling = (
-        counts.where("toxic + clean >= 4").select("token", odds.alias("odds"), (1 / hits + 1 / misses).alias("variance"), "toxic", "clean")
-        # A rare token on one side only has a wide variance; its own count then decides.
-        .withColumn("z", F.when((F.col("clean") == 0) | (F.col("toxic") == 0), F.sign("odds") * F.sqrt(F.col("toxic") + F.col("clean")) * F.sqrt(F.abs("odds")))
-                    .otherwise(F.col("odds") / F.sqrt("variance")))
-        .where("abs(z) >= 4").orderBy(F.abs("z").desc(), "token").limit(max_tokens).toPandas()
+        counts.select("token", odds.alias("odds"), (parts[0] + parts[1]).alias("evidence"))
+        .where("evidence >= 14 and abs(odds) >= 0.7").orderBy(F.desc("evidence"), "token").limit(max_tokens).toPandas()
     )
     token = telling["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(token)
