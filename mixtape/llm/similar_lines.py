@@ -2,14 +2,19 @@
 
 A line is the set of its five-word shingles. Equal lines are merged first. Shingles are
 ordered by how rare they are; two sets with a Jaccard similarity of t must share one of
-their first n - ceil(t * n) + 1 shingles, so only these prefixes are joined. Set sizes, the
-place of the shared shingle and a small bitmap of each set rule out nearly all other pairs
-inside that join, and the rest are verified on the whole sets.
+their first n - ceil(t * n) + 1 shingles, so only these prefixes are compared. Set sizes
+and the place of the shared shingle rule out most other pairs, and the rest are verified
+on the whole sets.
+
+A line goes as soon as one earlier line is like it. So each line first meets only the
+earliest line of each of its prefix shingles and the one just before itself. That settles
+nearly all members of a group of near copies in linear time; only lines that are still
+unsettled meet all earlier lines that share a prefix shingle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixtape.session import scratch_path
@@ -24,18 +29,23 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.when(blanks, F.split(line, r"[\x20\x09-\x0D]")).otherwise(F.split(line, " ")), "")
 
 
-def _shingles(words: Column, k: int) -> Column:
-    """Hashes of the runs of k words, repeats left out; fewer words, but not none, are one run."""
+def _word_hashes(line: Column) -> Column:
+    return F.transform(_words(line), lambda w: F.xxhash64(w))
 
-    def runs(w: Column) -> Column:
-        return (
-            F.when(F.size(w) >= k, F.transform(F.sequence(F.lit(1), F.size(w) - (k - 1)), lambda i: F.xxhash64(F.slice(w, i, k))))
-            .when(F.size(w) > 0, F.array(F.xxhash64(w)))
-            .otherwise(F.array().cast("array<bigint>"))
-        )
+
+def _run(hashes: Column, i: Column, k: int) -> Column:
+    """Hash of the k words from place i on; places after the last word count for nothing."""
+    return F.xxhash64(*(F.get(hashes, i + j) for j in range(k)))
+
+
+def _shingles(line: Column, k: int) -> Column:
+    """Hashes of the runs of k words, repeats left out; fewer words are one run."""
+
+    def runs(h: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - k, F.lit(0))), lambda i: _run(h, i, k))
 
     # Wrapped in a one-element array so that the text is split once, not for every use.
-    return F.array_distinct(F.element_at(F.transform(F.array(words), runs), 1))
+    return F.array_distinct(F.element_at(F.transform(F.array(_word_hashes(line)), runs), 1))
 
 
 def _slot(shingle: Column) -> Column:
@@ -43,12 +53,17 @@ def _slot(shingle: Column) -> Column:
 
 
 def _rarity(lines: DataFrame, k: int) -> Column:
-    """Literal array: rank of each counter, the rarest first, from counts over all lines."""
+    """Literal array by counter: what turns a shingle's upper bits from its counter into that counter's rank, the rarest lowest."""
     slots = 1 << _RARITY_BITS
-    counted = lines.select(F.explode(_shingles(_words(F.col("line")), k)).alias("s")).groupBy(_slot(F.col("s")).cast("int").alias("slot")).count()
-    counts = {r["slot"]: r["count"] for r in counted.collect()}
+    # The outer form, here and below, keeps Spark from computing the array a second time to test whether it is empty.
+    runs = lines.select(_word_hashes(F.col("line")).alias("h")).select("h", F.posexplode_outer("h").alias("i", "word"))
+    runs = runs.where((F.col("i") == 0) | (F.col("i") <= F.size("h") - k))
+    counts = {r["slot"]: r["count"] for r in runs.groupBy(_slot(_run(F.col("h"), F.col("i"), k)).alias("slot")).count().collect()}
     rank = {slot: i for i, slot in enumerate(sorted(range(slots), key=lambda s: (counts.get(s, 0), s)))}
-    return F.split(F.lit(",".join(str(rank[s]) for s in range(slots))), ",").cast("array<bigint>")
+    # Ranks start at the lowest signed number, so that sorting by number sorts by rarity.
+    changes = ((s ^ rank[s] ^ slots // 2) for s in range(slots))
+    shifted = (str((c - slots if c >= slots // 2 else c) << (64 - _RARITY_BITS)) for c in changes)
+    return F.split(F.lit(",".join(shifted)), ",").cast("array<bigint>")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -60,50 +75,74 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def similar_lines(lines: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
-    """(x, y): line_keys of different lines that are at least this similar, each pair once."""
-    spark = lines.sparkSession
-    ranks = _rarity(lines, shingle)
-    low = (1 << (63 - _RARITY_BITS)) - 1
-    # Rarity in the upper bits, the shingle's own hash below: sorting by number sorts by rarity.
-    ordered = F.sort_array(
-        F.transform(
-            _shingles(_words(F.col("line")), shingle),
-            lambda s: F.shiftleft(F.element_at(ranks, (_slot(s) + 1).cast("int")), 63 - _RARITY_BITS).bitwiseOR(s.bitwiseAND(F.lit(low))),
-        )
-    )
+def _prefixes(lines: DataFrame, threshold: float, shingle: int) -> DataFrame:
+    """Prefix shingles that several lines share: token, doc, line (line_key, size, at), with the first line of the token and the one before."""
+    changes = _rarity(lines, shingle)
+    ordered = F.sort_array(F.transform(_shingles(F.col("line"), shingle), lambda s: s.bitwiseXOR(F.get(changes, _slot(s)))))
     size = F.size("sorted")
-    prefix = F.slice("sorted", F.lit(1), size - F.ceil(size * threshold).cast("int") + 1)
-    # One of 64 bits for each shingle: sets differ in at least as many shingles as these bits.
-    bits = F.aggregate("sorted", F.lit(0).cast("long"), lambda all_, s: all_.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(F.lit(63)).cast("int"))))
+    prefix = F.slice("sorted", F.lit(1), size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
     places = (
-        lines.select("line_key", ordered.alias("sorted"))
-        .select("line_key", size.alias("size"), bits.alias("bits"), F.posexplode(prefix).alias("at", "token"))
-        .groupBy("token", "line_key").agg(*(F.first(c).alias(c) for c in ("size", "bits", "at")))
-    )
-    a, b = places.alias("a"), places.alias("b")
-    larger, smaller = F.greatest("a.size", "b.size"), F.least("a.size", "b.size")
-    possible = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    needed = F.ceil((F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-9)
-    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    alike = (smaller >= larger * threshold) & (possible >= needed) & (differing <= F.col("a.size") + F.col("b.size") - 2 * needed)
-    pairs = (
-        a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.line_key") < F.col("b.line_key")) & alike)
-        .select(F.col("a.line_key").alias("x"), F.col("b.line_key").alias("y")).distinct()
+        lines.select("line_key", F.col("first.doc_id").alias("doc"), ordered.alias("sorted"))
+        .select("line_key", "doc", size.alias("size"), prefix.alias("prefix"))
+        .select("line_key", "doc", "size", F.posexplode_outer("prefix").alias("at", "token"))
+        .select("token", "doc", F.struct("line_key", "size", "at").alias("line"))
     )
+    by_age = Window.partitionBy("token").orderBy("doc", "line")
+    return places.select(
+        "*",
+        F.first("line").over(by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("head"),
+        F.lag("line").over(by_age).alias("before"),
+        F.lead("doc").over(by_age).alias("after"),
+    ).where("before is not null or after is not null").drop("after")
+
+
+def _possible(a: str, b: str, threshold: float) -> Column:
+    """Whether sizes and places of a shared prefix shingle leave room for the similarity."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    needed = F.ceil((size_a + size_b) * (threshold / (1 + threshold)) - 1e-9)
+    overlap = F.least(size_a - F.col(f"{a}.at"), size_b - F.col(f"{b}.at"))
+    return (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * threshold - 1e-9) & (overlap >= needed)
+
+
+def _later_lines(pairs: DataFrame, lines: DataFrame, threshold: float, shingle: int) -> DataFrame:
+    """line_key of the later line of each pair (x, y) that is similar enough, and like, the first place of the earlier one."""
+    spark = lines.sparkSession
     path = scratch_path(spark, "line-pairs")
-    pairs.write.parquet(path)
+    pairs.distinct().write.parquet(path)
     pairs = spark.read.parquet(path)
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("line_key")).distinct()
     # A short list goes to every task; a long one is joined by key.
     wanted = F.broadcast(wanted) if wanted.count() <= _BROADCAST_LINES else wanted
-    sets = (
-        lines.select("line_key", "line").join(wanted, "line_key").groupBy("line_key").agg(F.first("line").alias("line"))
-        .select("line_key", _shingles(_words(F.col("line")), shingle).alias("set"))
-    )
-    both = pairs.join(sets.toDF("x", "sx"), "x").join(sets.toDF("y", "sy"), "y")
+    sets = lines.join(wanted, "line_key").select("line_key", "first", _shingles(F.col("line"), shingle).alias("set"))
+    both = pairs.join(sets.toDF("x", "fx", "sx"), "x").join(sets.toDF("y", "fy", "sy"), "y")
     shared = F.size(F.array_intersect("sx", "sy"))
-    return both.where(shared >= (F.size("sx") + F.size("sy") - shared) * threshold).select("x", "y")
+    return (
+        both.where(shared >= (F.size("sx") + F.size("sy") - shared) * threshold - 1e-9)
+        .groupBy(F.when(F.col("fx") < F.col("fy"), F.col("y")).otherwise(F.col("x")).alias("line_key"))
+        .agg(F.min(F.least("fx", "fy")).alias("like"))
+    )
+
+
+def similar_to_earlier(lines: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
+    """line_key of each line that is at least this similar to an earlier one, and like, the first place of such a line.
+
+    `lines` holds different lines: line_key, line and first, a struct that orders them and begins with doc_id.
+    """
+    spark = lines.sparkSession
+    path = scratch_path(spark, "line-prefixes")
+    _prefixes(lines, threshold, shingle).write.parquet(path)
+    prefixes = spark.read.parquet(path)
+    near = prefixes.select("line", F.explode(F.array("head", "before")).alias("other")).where("other.line_key <> line.line_key")
+    path = scratch_path(spark, "settled-lines")
+    candidates = near.where(_possible("line", "other", threshold)).select(F.col("other.line_key").alias("x"), F.col("line.line_key").alias("y"))
+    _later_lines(candidates, lines, threshold, shingle).write.parquet(path)
+    settled = spark.read.parquet(path)
+    places = prefixes.select("token", "doc", "line.*")
+    a, b = places.alias("a"), places.join(settled, "line_key", "left_anti").alias("b")
+    earlier = (F.col("a.doc") <= F.col("b.doc")) & (F.col("a.line_key") != F.col("b.line_key"))
+    rest = a.join(b, (F.col("a.token") == F.col("b.token")) & earlier & _possible("a", "b", threshold))
+    rest = rest.select(F.col("a.line_key").alias("x"), F.col("b.line_key").alias("y"))
+    return settled.union(_later_lines(rest, lines, threshold, shingle)).groupBy("line_key").agg(F.min("like").alias("like"))
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -120,13 +159,10 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, shingle: int =
     lines = _lines(keyed.select("doc_id", F.col("_row_key").alias("row_key"), "text"))
     place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "row_key", "n")
     path = scratch_path(docs.sparkSession, "first-lines")
-    lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).write.parquet(path)
+    firsts = lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line"))
+    firsts.write.option("compression", "zstd").parquet(path)
     firsts = docs.sparkSession.read.parquet(path)
-    pairs = similar_lines(lines, threshold, shingle)
-    ends = pairs.join(firsts.select(F.col("line_key").alias("x"), F.col("first").alias("fx")), "x").join(
-        firsts.select(F.col("line_key").alias("y"), F.col("first").alias("fy")), "y"
-    )
-    later = ends.groupBy(F.when(F.col("fx") < F.col("fy"), F.col("y")).otherwise(F.col("x")).alias("line_key")).agg(F.min(F.least("fx", "fy")).alias("like"))
+    later = similar_to_earlier(firsts, threshold, shingle)
     # Only lines that occur again or resemble another one can go.
     limits = firsts.join(later, "line_key", "left").where("times > 1 or like is not null").select("line_key", F.least("first", "like").alias("limit"))
     gone = (
