@@ -119,7 +119,13 @@ def _packer(length: int, with_ids: bool):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, length: int = 2048, keeps_spaces: bool = True, end_id: int = 1, with_ids: bool = True
+    docs: DataFrame,
+    tokenizer_path: str,
+    length: int = 2048,
+    keeps_spaces: bool = True,
+    end_id: int = 1,
+    with_ids: bool = True,
+    remembered_words: int = 1_000_000,
 ) -> DataFrame:
     """Pieces of documents in sequences of at most `length` tokens, alike documents side by side.
 
@@ -128,13 +134,14 @@ def pack_documents(
     document's ids before it), length, ids_crc32, doc_tokens (ids of the document in all),
     sequence_id, offset (where the piece lies in its sequence) and, with `with_ids`, ids as
     little-endian unsigned 32-bit integers. Each task fills its sequences to the end; only
-    its last few are shorter, with a power of two of tokens each.
+    its last few are shorter, with a power of two of tokens each. A Python worker keeps the
+    ids of up to `remembered_words` words, at about 200 bytes each.
     """
     spark = docs.sparkSession
     end = np.uint32(end_id).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path, keeps_spaces)
+        tokenizer = word_tokenizer(tokenizer_path, keeps_spaces, remembered_words)
         for batch in batches:
             doc_ids, rows = batch["doc_id"].to_pylist(), []
             for i, raw in encoded_runs(tokenizer, batch["text"]):
