@@ -2,20 +2,31 @@
 
 A run of k words is an anchor if the smallest hash among its words belongs to the first or
 the last of them. That depends on these k words alone, so a passage keeps its anchors
-wherever it stands. A fingerprint holds the smallest anchor hashes of a document; comparing
-two fingerprints estimates how many anchors the documents share.
+wherever it stands. A fingerprint holds all anchors of a document with their places;
+comparing two fingerprints counts the anchors that both have in the same order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET_BYTES = 8 << 20
+_REPEATS = 32  # how far apart in count two occurrences of a repeated anchor may match
 
 
-def anchors(text: Column, k: int) -> Column:
-    """Hashes of the closed syncmers of k words; a text of fewer words, but not none, is one anchor."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often `use` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def placed_anchors(text: Column, k: int) -> Column:
+    """(at, anchor): first word, from 0, and hash of each closed syncmer of k words.
+
+    A text of fewer words, but not none, is one anchor.
+    """
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
     def chosen(h: Column) -> Column:
@@ -27,35 +38,99 @@ def anchors(text: Column, k: int) -> Column:
             lambda i: F.least(F.element_at(h, i), F.element_at(h, i + (k - 1))) == F.array_min(run(i)),
         )
         return (
-            F.when(F.size(h) >= k, F.transform(edge, lambda i: F.xxhash64(run(i))))
-            .when(F.size(h) > 0, F.array(F.xxhash64(h)))
-            .otherwise(F.array().cast("array<bigint>"))
+            F.when(F.size(h) >= k, F.transform(edge, lambda i: F.struct((i - 1).alias("at"), F.xxhash64(run(i)).alias("anchor"))))
+            .when(F.size(h) > 0, F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(h).alias("anchor"))))
+            .otherwise(F.array().cast("array<struct<at: int, anchor: bigint>>"))
         )
 
-    # Wrapped in a one-element array so that the words are hashed once, not for every use.
-    hashed = F.array(F.transform(words, lambda w: F.xxhash64(w)))
-    return F.element_at(F.transform(hashed, chosen), 1)
+    return _once(F.transform(words, lambda w: F.xxhash64(w)), chosen)
+
+
+def anchors(text: Column, k: int) -> Column:
+    """The hashes of `placed_anchors`, in order."""
+    return placed_anchors(text, k)["anchor"]
+
+
+def fingerprint(text: Column, k: int = 3) -> Column:
+    """All anchors in order, with their places; anchors as unsigned 32-bit numbers."""
+    return F.transform(placed_anchors(text, k), lambda a: F.struct(a["at"].alias("at"), F.shiftrightunsigned(a["anchor"], 32).alias("anchor")))
+
+
+def fingerprint_text(prints: Column) -> Column:
+    """A fingerprint as text: place:anchor, joined by commas, anchors in eight hexadecimal digits."""
+    return F.array_join(F.transform(prints, lambda a: F.concat_ws(":", a["at"].cast("string"), F.lower(F.lpad(F.hex(a["anchor"]), 8, "0")))), ",")
+
+
+def _n_leading(a: Column, b: Column) -> Column:
+    """How many elements two arrays have in common before the first difference."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.lit(False)).cast("int")
+    return F.when(differs == 0, F.size(a)).otherwise(differs - 1)
+
 
+def _equal_places(a: Column, b: Column) -> Column:
+    """(a, b): places of equal elements, ascending by a and then descending by b; b is negative."""
+    def side(values: Column, k: int) -> Column:
+        return F.transform(values, lambda v, i: F.struct(v.alias("value"), F.lit(k).alias("side"), i.alias("at")))
 
-def fingerprint(text: Column, k: int = 3, size: int = 64) -> Column:
-    """The `size` smallest different anchors, as sorted unsigned 32-bit numbers."""
-    short = F.transform(anchors(text, k), lambda a: F.shiftrightunsigned(a, 32))
-    return F.slice(F.sort_array(F.array_distinct(short)), 1, size)
+    def pairs(both: Column) -> Column:
+        def cross(group: Column) -> Column:
+            ours, theirs = F.filter(group, lambda x: x["side"] == 0), F.filter(group, lambda x: x["side"] == 1)
 
+            def near(x: Column, n: Column) -> Column:
+                return F.transform(F.slice(theirs, F.greatest(n - _REPEATS, F.lit(0)) + 1, F.lit(2 * _REPEATS + 1)), lambda y: F.struct(x["at"].alias("a"), (-y["at"]).alias("b")))
 
-def fingerprint_text(numbers: Column) -> Column:
-    """A fingerprint as text, eight hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(numbers, lambda n: F.lower(F.lpad(F.hex(n), 8, "0"))), "")
+            return F.flatten(F.transform(ours, near))
 
+        def groups(heads: Column) -> Column:
+            ends = F.transform(heads, lambda h, i: F.struct(h.alias("first"), F.coalesce(F.get(heads, i + 1), F.size(both)).alias("end")))
+            shared = F.filter(ends, lambda g: F.get(both, g["first"])["side"] < F.get(both, g["end"] - 1)["side"])
+            return F.flatten(F.transform(shared, lambda g: cross(F.slice(both, g["first"] + 1, g["end"] - g["first"]))))
 
-def likeness(a: Column, b: Column, size: int = 64) -> Column:
-    """Estimated share of common anchors: of the smallest ones of both together, those that both have.
+        heads = F.filter(F.sequence(F.lit(0), F.size(both) - 1), lambda i: ~F.get(both, i)["value"].eqNullSafe(F.get(both, i - 1)["value"]))
+        return _once(heads, groups)
 
-    1 for two fingerprints without anchors.
+    return F.sort_array(_once(F.sort_array(F.concat(side(a, 0), side(b, 1))), pairs))
+
+
+def _longest_ascent(pairs: Column) -> Column:
+    """Length of the longest choice of pairs that ascends in both places."""
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(30))))
+
+    # tails[n] is the smallest place at which an ascent of n + 1 pairs can end.
+    def step(tails: Column, pair: Column) -> Column:
+        place = -pair["b"]
+        n = F.aggregate(steps, F.lit(0), lambda n, s: F.when(F.get(tails, n + s - 1) < place, n + s).otherwise(n))
+        replaced = _once(n, lambda n: F.concat(F.slice(tails, F.lit(1), n), F.array(place), F.slice(tails, n + 2, F.size(tails))))
+        return F.when(F.coalesce(F.get(tails, F.size(tails) - 1) < place, F.lit(True)), F.concat(tails, F.array(place))).otherwise(replaced)
+
+    return F.aggregate(pairs, F.array().cast("array<int>"), step, F.size)
+
+
+def n_matched(a: Column, b: Column) -> Column:
+    """Length of the longest sequence of elements that two arrays have in the same order.
+
+    Of an element that occurs more than 32 times, occurrences match only if their counts
+    from the start differ by at most 32. The common start and end always match.
     """
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    shared = F.size(F.array_intersect(union, F.array_intersect(a, b)))
-    return F.when(F.size(union) == 0, 1.0).otherwise(shared / F.size(union)).cast("double")
+    def without_start(x: Column) -> Column:
+        def without_end(y: Column) -> Column:
+            def middle(n: Column) -> Column:
+                ours, theirs = F.slice(y["a"], n + 1, F.size(y["a"])), F.slice(y["b"], n + 1, F.size(y["b"]))
+                # Both are reversed here, which leaves the length as it is.
+                return x["n"] + n + F.when(F.arrays_overlap(ours, theirs), _longest_ascent(_equal_places(ours, theirs))).otherwise(0)
+
+            return _once(_n_leading(y["a"], y["b"]), middle)
+
+        ends = (F.reverse(F.slice(x[c], x["n"] + 1, F.size(x[c]))).alias(c) for c in ("a", "b"))
+        return _once(F.struct(*ends), without_end)
+
+    return _once(F.struct(a.alias("a"), b.alias("b"), _n_leading(a, b).alias("n")), without_start)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Share of the anchors of two fingerprints that match in the same order, 1 if neither has any."""
+    matched = n_matched(a["anchor"], b["anchor"])
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(_once(matched, lambda n: n / (F.size(a) + F.size(b) - n))).cast("double")
 
 
 def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -84,7 +159,7 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     return placed.withColumns({f"next_{c}": F.lead(c).over(window) for c in columns}).where("not extra").drop("bucket", "extra")
 
 
-def compare_with_edits(docs: DataFrame, k: int = 3, size: int = 64) -> DataFrame:
+def compare_with_edits(docs: DataFrame, k: int = 3) -> DataFrame:
     """Fingerprint every document, an edited form of it, and compare them.
 
     In the edited text, the last half of the characters gives way to the start of the next
@@ -94,18 +169,25 @@ def compare_with_edits(docs: DataFrame, k: int = 3, size: int = 64) -> DataFrame
     empty fingerprint equals only another empty one.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    printed = texts.withColumn("print", fingerprint(F.col("text"), k, size))
-    paired = with_next_document(printed, ["text", "print"])
+    # Fingerprints are larger than texts, so only texts are dealt out; the next one is printed anew.
+    paired = with_next_document(texts, ["text"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    both = paired.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print")
-    both = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "print", "next_print", fingerprint(F.col("edited"), k, size).alias("edited_print"))
+    both = paired.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "text", "next_text")
+    both = both.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint(F.col("text"), k).alias("print"),
+        fingerprint(F.col("edited"), k).alias("edited_print"),
+        fingerprint(F.col("next_text"), k).alias("next_print"),
+    )
     return both.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         fingerprint_text(F.col("print")).alias("fingerprint"),
         fingerprint_text(F.col("edited_print")).alias("edited_fingerprint"),
-        likeness(F.col("print"), F.col("edited_print"), size).alias("near_edited"),
-        likeness(F.col("print"), F.col("next_print"), size).alias("near_next"),
+        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        likeness(F.col("print"), F.col("next_print")).alias("near_next"),
     )

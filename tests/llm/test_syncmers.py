@@ -42,5 +42,38 @@ def test_anchors_match_the_definition(spark):
         assert ours == expected
 
 
+def longest_common(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = row[:]
+        for j, y in enumerate(b):
+            row[j + 1] = before[j] + 1 if x == y else max(row[j], before[j + 1])
+    return row[-1]
+
+
+def test_matches_are_the_longest_common_sequence(spark):
+    rng = random.Random(16)
+    rows = [([], []), ([1], []), ([1, 1, 1], [1, 1]), ([1, 2, 1, 3, 1, 4], [2, 1, 3, 1, 4])]
+    for _ in range(300):
+        kinds = rng.choice([3, 10, 60])
+        rows.append(tuple([rng.randrange(kinds) for _ in range(rng.randrange(40))] for _ in "ab"))
+    frame = spark.createDataFrame(rows, "a array<bigint>, b array<bigint>")
+    for a, b, n in frame.select("a", "b", syncmers.n_matched(F.col("a"), F.col("b"))).collect():
+        assert n == longest_common(a, b), (a, b)
+
+
+def test_contained_and_reordered_texts(spark):
+    rng = random.Random(17)
+    words = [f"w{i}" for i in range(3000)]
+    small, before, after = (rng.choices(words, k=n) for n in (250, 9000, 11_000))
+    texts = [small, before + small + after, small[125:] + small[:125]]
+    frame = spark.createDataFrame([tuple(" ".join(t) for t in texts)], "small string, large string, turned string")
+    a, b, c = (syncmers.fingerprint(F.col(x)) for x in frame.columns)
+    n_small, n_large, inside, turned = frame.select(F.size(a), F.size(b), syncmers.likeness(a, b), syncmers.likeness(a, c)).first()
+    assert n_small > 125 and n_large > 10_000
+    assert inside >= 0.95 * n_small / n_large
+    assert 0.2 < turned < 0.5
+
+
 def test_empty_table(spark):
     assert syncmers.compare_with_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
