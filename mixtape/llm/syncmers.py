@@ -2,7 +2,8 @@
 
 A run of k words is an anchor if the smallest hash among its words belongs to the first or
 the last of them. That depends on these k words alone, so a passage keeps its anchors
-wherever it stands. A fingerprint holds all anchors of a document with their places;
+wherever it stands. Long words, and those of scripts without blanks, count as overlapping
+pieces of four characters, so every text has anchors in proportion to its length. A fingerprint holds all anchors of a document with their places;
 comparing two fingerprints counts the anchors that both have in the same order.
 """
 
@@ -22,12 +23,25 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _words(text: Column) -> Column:
+    """What lies between blanks; words of over 24 characters, or mostly of three bytes or more each, in pieces."""
+    def unbroken(w: Column) -> Column:
+        return (F.octet_length(w) > 12) & ((F.length(w) > 24) | (F.octet_length(w) > 2 * F.length(w)))
+
+    def pieces(w: Column) -> Column:
+        return _once(F.split(w, ""), lambda c: F.transform(F.sequence(F.lit(1), F.size(c) - 3), lambda i: F.array_join(F.slice(c, i, 4), "")))
+
+    def cut(words: Column) -> Column:
+        return F.when(F.exists(words, unbroken), F.flatten(F.transform(words, lambda w: F.when(unbroken(w), pieces(w)).otherwise(F.array(w))))).otherwise(words)
+
+    return _once(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), cut)
+
+
 def placed_anchors(text: Column, k: int) -> Column:
     """(at, anchor): first word, from 0, and hash of each closed syncmer of k words.
 
-    A text of fewer words, but not none, is one anchor.
+    Pieces of a word count as words. A text of fewer words, but not none, is one anchor.
     """
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
     def chosen(h: Column) -> Column:
         def run(i: Column) -> Column:
@@ -43,7 +57,7 @@ def placed_anchors(text: Column, k: int) -> Column:
             .otherwise(F.array().cast("array<struct<at: int, anchor: bigint>>"))
         )
 
-    return _once(F.transform(words, lambda w: F.xxhash64(w)), chosen)
+    return _once(F.transform(_words(text), lambda w: F.xxhash64(w)), chosen)
 
 
 def anchors(text: Column, k: int) -> Column:
@@ -133,9 +147,11 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(_once(matched, lambda n: n / (F.size(a) + F.size(b) - n))).cast("double")
 
 
-def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next_document(docs: DataFrame, columns: list[str], computed: dict[str, Column]) -> DataFrame:
     """Add next_<column> from the document that follows in ascending doc_id; after the last comes the first.
 
+    `computed` columns are added too, once documents are dealt out, so they are not shuffled.
+
     Documents are dealt to ranges of doc_id of about 8 MB of text. The first one of each
     range also goes to the range before, where it follows the last. Rows that share a
     doc_id follow each other in order of their text; rows without one come first.
@@ -154,7 +170,7 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
         leads = (F.col("_bucket") == own) & F.col("doc_id").eqNullSafe(F.lit(doc_id))
         extra = F.when(leads, F.array(F.struct(F.lit(before).alias("bucket"), F.lit(True).alias("extra")))).otherwise(extra)
     places = F.concat(F.array(F.struct(F.col("_bucket").alias("bucket"), F.lit(False).alias("extra"))), extra)
-    placed = dealt.select(*docs.columns, F.inline(places))
+    placed = dealt.select(*docs.columns, F.inline(places)).repartition("bucket").withColumns(computed)
     window = Window.partitionBy("bucket").orderBy("extra", F.col("doc_id").asc_nulls_first(), "text")
     return placed.withColumns({f"next_{c}": F.lead(c).over(window) for c in columns}).where("not extra").drop("bucket", "extra")
 
@@ -169,18 +185,17 @@ def compare_with_edits(docs: DataFrame, k: int = 3) -> DataFrame:
     empty fingerprint equals only another empty one.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # Fingerprints are larger than texts, so only texts are dealt out; the next one is printed anew.
-    paired = with_next_document(texts, ["text"])
+    paired = with_next_document(texts, ["text", "print"], {"print": fingerprint(F.col("text"), k)})
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    both = paired.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "text", "next_text")
+    both = paired.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "print", "next_print")
     both = both.select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("text"), k).alias("print"),
+        "print",
+        "next_print",
         fingerprint(F.col("edited"), k).alias("edited_print"),
-        fingerprint(F.col("next_text"), k).alias("next_print"),
     )
     return both.select(
         "doc_id",

@@ -75,5 +75,18 @@ def test_contained_and_reordered_texts(spark):
     assert 0.2 < turned < 0.5
 
 
+def test_texts_without_blanks_have_anchors_in_proportion(spark):
+    rng = random.Random(18)
+    scripts = {"han": range(0x4E00, 0x5600), "thai": range(0x0E01, 0x0E2F), "latin": range(0x61, 0x7B), "emoji": range(0x1F600, 0x1F640)}
+    # Random characters, made up for this test.
+    rows = [(name, *("".join(map(chr, rng.choices(letters, k=600))) for _ in "ab")) for name, letters in scripts.items()]
+    frame = spark.createDataFrame(rows, "name string, text string, other string")
+    edited = F.concat(F.substring("text", 1, 300), F.substring("other", 1, 300))
+    a, b, c = (syncmers.fingerprint(x) for x in (F.col("text"), edited, F.col("other")))
+    for name, n, near, far in frame.select("name", F.size(a), syncmers.likeness(a, b), syncmers.likeness(a, c)).collect():
+        assert n > 300, name
+        assert 0.25 < near < 0.45 and far < 0.05, name
+
+
 def test_empty_table(spark):
     assert syncmers.compare_with_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
