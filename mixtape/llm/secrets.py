@@ -109,21 +109,28 @@ def pattern_spans(text: Column, lowered: Column, pattern: Pattern, rank: int) ->
     return F.when(possible, _as_spans(kept, pattern.kind, rank)).otherwise(_none())
 
 
-def random_part(string: Column, kind: CharacterClass, window: int = WINDOW) -> Column:
-    """(first, last): starts of the first and last window with the class's entropy; null if there is none.
+def random_parts(string: Column, kind: CharacterClass, window: int = WINDOW) -> Column:
+    """(first, last) of each separate random part: starts of its first and last window with the class's entropy.
 
-    The sum of c * log2(c) over the counts c of a window gives its entropy as
-    log2(window) - sum / window. A symbol that enters or leaves changes one term.
+    Windows that overlap belong to one part. The sum of c * log2(c) over the counts c of a
+    window gives its entropy as log2(window) - sum / window. A symbol that enters or leaves
+    changes one term.
     """
     logs = F.array(*(F.lit(c * log2(c) if c else 0.0) for c in range(window + 2)))
     symbols = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(kind.alphabet), c))
     zeros = F.array_repeat(F.lit(0), len(kind.alphabet))
     none = F.lit(None).cast("int")
-    start = F.struct(zeros.alias("counts"), F.lit(0.0).alias("total"), F.lit(0).alias("i"), none.alias("first"), none.alias("last"), symbols.alias("symbols"))
+    parts = F.array().cast("array<struct<first: int, last: int>>")
+    start = F.struct(
+        zeros.alias("counts"), F.lit(0.0).alias("total"), F.lit(0).alias("i"), none.alias("first"), none.alias("last"), parts.alias("parts"), symbols.alias("symbols")
+    )
 
     def term(count: Column) -> Column:
         return F.element_at(logs, count + 1)
 
+    def with_current(state: Column) -> Column:
+        return F.concat(state["parts"], F.array(F.struct(state["first"].alias("first"), state["last"].alias("last"))))
+
     def step(state: Column, enters: Column) -> Column:
         i, counts = state["i"] + 1, state["counts"]
         leaves = F.when(i > window, F.element_at(state["symbols"], F.greatest(i - window, F.lit(1)))).otherwise(0)
@@ -133,49 +140,73 @@ def random_part(string: Column, kind: CharacterClass, window: int = WINDOW) -> C
         updated = F.transform(counts, lambda c, k: c + (k + 1 == enters).cast("int") - (k + 1 == leaves).cast("int"))
         hot = (i >= window) & (log2(window) - total / window >= kind.entropy)
         at = i - window
+        apart = at >= state["last"] + window
         return F.struct(
             updated.alias("counts"),
             total.alias("total"),
             i.alias("i"),
-            F.when(hot, F.coalesce(state["first"], at)).otherwise(state["first"]).alias("first"),
+            F.when(hot & (state["first"].isNull() | apart), at).otherwise(state["first"]).alias("first"),
             F.when(hot, at).otherwise(state["last"]).alias("last"),
+            F.when(apart & hot, with_current(state)).otherwise(state["parts"]).alias("parts"),
             state["symbols"].alias("symbols"),
         )
 
     return F.aggregate(
-        F.filter(symbols, lambda s: s > 0), start, step, lambda state: F.when(state["first"].isNotNull(), F.struct(state["first"].alias("first"), state["last"].alias("last")))
+        F.filter(symbols, lambda s: s > 0), start, step, lambda state: F.when(state["first"].isNotNull(), with_current(state)).otherwise(state["parts"])
     )
 
 
 def _allowed(string: Column) -> Column:
-    return reduce(or_, (string.rlike(form) for form in ALLOWED))
+    """Whether a string has an allowed form; of name=value, both sides must have one."""
+    return F.forall(F.split(string, "="), lambda side: reduce(or_, (side.rlike(form) for form in ALLOWED)))
 
 
 def _random_spans(text: Column, kind: CharacterClass, rank: int, window: int) -> Column:
     escaped = kind.alphabet.replace("-", r"\-")
     run = rf"(?<![{escaped}])[{escaped}]{{{window},}}"
     found = F.filter(_located(text, run, []), lambda s: ~_allowed(s["whole"]))
-    scanned = F.transform(found, lambda s: F.struct(s.alias("at"), random_part(s["whole"], kind, window).alias("part")))
-
-    def narrowed(x: Column) -> Column:
-        first, last = x["part"]["first"], x["part"]["last"]
-        return F.struct(
-            (x["at"]["start"] + first).alias("start"),
-            F.lit(rank).alias("rank"),
-            (x["at"]["start"] + last + window).alias("end"),
-            F.lit("entropy").alias("kind"),
-            F.substring(x["at"]["whole"], first + 1, last - first + window).alias("text"),
-        )
 
-    spans = F.transform(F.filter(scanned, lambda x: x["part"].isNotNull()), narrowed)
+    def parts(s: Column) -> Column:
+        def narrowed(part: Column) -> Column:
+            first, end = part["first"], part["last"] + window
+            # The names and values that the part touches, in full.
+            before = F.substring_index(F.substring(s["whole"], F.lit(1), first), "=", -1)
+            after = F.substring_index(F.substring(s["whole"], end + 1, F.length(s["whole"])), "=", 1)
+            string = F.substring(s["whole"], first + 1, end - first)
+            return F.struct(
+                (s["start"] + first).alias("start"),
+                F.lit(rank).alias("rank"),
+                (s["start"] + end).alias("end"),
+                F.lit("entropy").alias("kind"),
+                string.alias("text"),
+                _allowed(F.concat(before, string, after)).alias("allowed"),
+            )
+
+        return F.transform(random_parts(s["whole"], kind, window), narrowed)
+
+    spans = F.filter(F.flatten(F.transform(found, parts)), lambda s: ~s["allowed"])
+    spans = F.transform(spans, lambda s: F.struct(*(s[c].alias(c) for c in ("start", "rank", "end", "kind", "text"))))
     return F.when(text.rlike(run), spans).otherwise(_none())
 
 
 def entropy_spans(text: Column, rank: int, window: int = WINDOW) -> Column:
-    """The random-looking part of each string of a character class that has no allowed form."""
+    """The random-looking parts of each string of a character class, without those of an allowed form."""
     return F.array_distinct(F.concat(*(_random_spans(text, kind, rank, window) for kind in CLASSES)))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of the spans, which are ordered by start."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+
+    def step(state: Column, s: Column) -> Column:
+        kept = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        blanks = F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(s["start"], state["at"]), F.lit(0)))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["done"], kept, blanks).alias("done"))
+
+    blanked = F.aggregate(spans, start, step, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, blanked).otherwise(text)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """The columns of `docs` plus base_spans and spans: credentials in `text`, ordered by start.
 
@@ -189,9 +220,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     base = F.array_sort(F.concat(*(pattern_spans(text, F.col("_lowered"), p, k) for k, p in enumerate(PATTERNS))))
     found = docs.drop("base_spans", "spans").withColumn("_lowered", lowered).withColumn("base_spans", base)
-    found = found.withColumn("_random", entropy_spans(text, len(PATTERNS)))
-    added = F.filter("_random", lambda s: ~F.exists("base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return found.withColumn("spans", F.array_sort(F.concat("base_spans", added))).drop("_lowered", "_random")
+    found = found.withColumn("_rest", _blanked(text, F.col("base_spans")))
+    found = found.withColumn("_random", entropy_spans(F.col("_rest"), len(PATTERNS)))
+    return found.withColumn("spans", F.array_sort(F.concat("base_spans", "_random"))).drop("_lowered", "_rest", "_random")
 
 
 def span_list(spans: Column) -> Column:
