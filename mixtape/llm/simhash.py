@@ -59,7 +59,10 @@ def fingerprints(block: W.Block, shingle: int) -> np.ndarray:
 
 
 def near_rows(prints: np.ndarray, radius: int) -> np.ndarray:
-    """Adjacency of fingerprints within `radius` bits: one row of packed bits for each, itself included."""
+    """Adjacency of fingerprints within `radius` bits: one row of packed bits for each, itself included.
+
+    A row is no longer compared with a block of 64 fingerprints once all of them are too far from it.
+    """
     n = len(prints)
     lanes = -(-n // 64) * 64
     bits = np.zeros((BITS, lanes), np.uint8)
@@ -71,17 +74,24 @@ def near_rows(prints: np.ndarray, radius: int) -> np.ndarray:
         own = prints[i : i + 256]
         beyond = np.zeros((len(own), lanes // 64), np.uint64)
         counters = [np.zeros_like(beyond) for _ in range(n_counters)]
+        # Row and block of the 64 lanes that are still compared; all of them at first.
+        left = None
         for b in range(BITS):
             flip = np.uint64(0) - (own >> np.uint64(b) & np.uint64(1))
-            carry = planes[b] ^ flip[:, None]
+            carry = planes[b] ^ flip[:, None] if left is None else planes[b][left[1]] ^ flip[left[0]]
             for c in counters:
                 carry, c[...] = carry & c, carry ^ c
             beyond |= carry
-            if b % 8 == 7:
-                over = beyond | _above(counters, radius)
-                if b < BITS - 1 and (over == ~np.uint64(0)).all():
-                    break
-        near[i : i + 256] = ~(beyond | _above(counters, radius))
+            if b % 8 == 7 and b < BITS - 1:
+                near_any = (beyond | _above(counters, radius)) != ~np.uint64(0)
+                if not near_any.all():
+                    left = np.nonzero(near_any) if left is None else tuple(x[near_any] for x in left)
+                    beyond, counters = beyond[near_any], [c[near_any] for c in counters]
+        found = ~(beyond | _above(counters, radius))
+        if left is None:
+            near[i : i + 256] = found
+        else:
+            near[i + left[0], left[1]] = found
     if lanes > n:
         near[:, -1] &= np.uint64((1 << (n % 64)) - 1)
     return near

@@ -66,5 +66,16 @@ def test_no_link_is_lost_for_any_number_of_blocks_or_in_full_buckets(spark, monk
         assert all(root(a) == root(b) for a, b in near)
 
 
+def test_distant_blocks_are_dropped_early(monkeypatch):
+    rng = np.random.default_rng(7)
+    prints = rng.integers(0, 2**64, 700, np.uint64)
+    prints[:100] = prints[400:500] ^ np.uint64(9)
+    compared, above = [], simhash._above
+    monkeypatch.setattr(simhash, "_above", lambda counters, radius: compared.append(counters[0].size) or above(counters, radius))
+    near = np.unpackbits(simhash.near_rows(prints, 4).view(np.uint8), axis=1, bitorder="little")[:, :700]
+    assert (near == (np.bitwise_count(prints[:, None] ^ prints) <= 4)).all()
+    assert min(compared) < max(compared) / 4
+
+
 def test_empty_table(spark):
     assert simhash.simhash_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
