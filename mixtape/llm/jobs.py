@@ -11,6 +11,7 @@ from mixtape.llm.decontaminate import find_benchmark_passages
 from mixtape.llm.language import fit_languages, identify_language
 from mixtape.llm.packing import pack_documents
 from mixtape.llm.repeated_passages import remove_repeated_passages
+from mixtape.llm.resampling import resample_towards
 from mixtape.llm.secrets import find_secrets, span_list
 from mixtape.llm.simhash import simhash_groups
 from mixtape.llm.similar_lines import remove_similar_lines
@@ -114,3 +115,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_languages(docs.where(_fold(5) != 0))
     found = identify_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A draw of 5 % of the documents that favours those worded like the evaluation items."""
+    return resample_towards(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
