@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mixtape.llm.decontaminate import find_benchmark_passages
 from mixtape.llm.language import fit_languages, identify_language
+from mixtape.llm.minhash import minhash_groups
 from mixtape.llm.packing import pack_documents
 from mixtape.llm.repeated_passages import remove_repeated_passages
 from mixtape.llm.resampling import resample_towards
@@ -120,3 +121,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A draw of 5 % of the documents that favours those worded like the evaluation items."""
     return resample_towards(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def documents_with_similar_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles, and which one of each to keep."""
+    return minhash_groups(_read(spark, tables_dir, "documents"))
