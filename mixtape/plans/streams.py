@@ -9,6 +9,8 @@ folder, and returns the sink's contents. Pointed at Kafka instead (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from mixtape.sources.messages import decode_messages, read_message_stream
 from mixtape.sources.playlists import read_table
 from mixtape.streaming import heavy_hitters as heavy
 from mixtape.streaming import queries as Q
-from mixtape.streaming import runner
+from mixtape.streaming import runner, service
 
 
 def table_glob(tables_dir: str, name: str) -> str:
@@ -231,3 +233,18 @@ def run_streaming_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         summary = counted if summary is None else summary.unionByName(counted)
     return summary
+
+
+def serve_streaming_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live service until it has taken in every message, stop it, and count the rows of its five collections."""
+    root = scratch_path(spark, "serve_streaming_analytics")
+    query = service.serve(message_stream(spark, tables_dir), root, partitions=state_partitions(spark))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = [
+        service.read_collection(spark, root, name).select(F.lit(name).alias("collection"), F.count(F.lit(1)).alias("rows"))
+        for name in service.COLLECTIONS
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -57,12 +57,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/mixtape/{name}-{uuid.uuid4().hex}"
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made earlier in this run, on whatever store it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run made with `scratch_path`, on whatever store it lies."""
+    """Remove a folder that this run made with `scratch_path`."""
     if f"{shared_dir(spark)}/mixtape/" not in path:
         raise ValueError(f"not a scratch folder: {path}")
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    remove_made(spark, path)
 
 
 def default_parallelism(spark: SparkSession) -> int:

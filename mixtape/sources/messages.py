@@ -17,6 +17,9 @@ from mixtape.schema import MESSAGE_BODY, MESSAGE_TABLE, PLAYLIST_COLUMNS
 
 DECODED_COLUMNS = ["msg_offset", "timestamp"] + PLAYLIST_COLUMNS
 
+# Epoch seconds of the years 1 to 9999, which are what a TIMESTAMP is documented to hold.
+EARLIEST, LATEST = -62_135_596_800, 253_402_300_799
+
 
 def read_message_stream(spark: SparkSession, fmt: str, options: dict | None = None, path: str | None = None) -> DataFrame:
     """Subscribe to the playlist messages.
@@ -48,12 +51,14 @@ def decode_messages(messages: DataFrame, value_col: str = "value", keep: tuple[s
 
     `pid` is the text of the JSON pid, number or string. `collaborative` accepts
     JSON booleans and true/false text in any case. `timestamp` comes from epoch
-    seconds. A value that is not a JSON object gives NULL playlist fields.
+    seconds and is NULL outside the years 1 to 9999. A value that is not a JSON object
+    gives NULL playlist fields.
     """
     body = F.from_json(F.col(value_col).cast("string"), MESSAGE_BODY)
     parsed = messages.withColumn("_v", one_object(F.col(value_col))).withColumn("_m", F.when(F.col("_v").isNotNull(), body))
     cols = [F.col(k) for k in keep]
-    cols.append(F.timestamp_seconds(F.col("_m.timestamp")).alias("timestamp"))
+    seconds = F.col("_m.timestamp")
+    cols.append(F.timestamp_seconds(F.when(seconds.between(EARLIEST, LATEST), seconds)).alias("timestamp"))
     return parsed.select(*cols, *playlist_fields("_m", "_v"))
 
 
@@ -98,10 +103,12 @@ def json_checks(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     with_variant = df.withColumn("_v", one_object(F.col(value_col)))
     is_object = F.col("_v").isNotNull()
-    # A number written with a fraction, such as 1772323200.0, is typed like an integer but decodes to NULL.
+    # A number written with a fraction, such as 1772323200.0, is typed like an integer but decodes to NULL,
+    # and so does one that no year can have.
     kind = _member_type("$.timestamp")
     decoded = F.from_json(F.col(value_col).cast("string"), "timestamp BIGINT")["timestamp"]
-    timestamp_type = F.when(is_integer_type(kind) & decoded.isNull(), F.lit("DOUBLE")).otherwise(kind)
+    usable = F.coalesce(decoded.between(EARLIEST, LATEST), F.lit(False))
+    timestamp_type = F.when(is_integer_type(kind) & ~usable, F.lit("DOUBLE")).otherwise(kind)
     return with_variant.select(
         "*",
         is_object.alias("is_object"),

@@ -50,19 +50,15 @@ def mean_half_even(sum_col: str, count_col: str, places: int = 2) -> Column:
     return F.when(F.col(count_col) > 0, rounded.cast("double") / F.lit(float(scale)))
 
 
-def windowed_playlist_stats(
+def window_sums(
     decoded: DataFrame,
     length: str = "10 minutes",
     slide: str = "5 minutes",
     watermark: str | None = None,
 ) -> DataFrame:
-    """Means of playlist size, albums, followers, duration and artists per sliding event-time window.
+    """Exact sums and non-NULL counts of the playlist measures per sliding event-time window.
 
-    Windows are half-open and aligned to the epoch; a message belongs to every
-    window containing its timestamp, and one without a timestamp to none. Means
-    skip NULLs and are rounded half to even at 2 decimals. Without `watermark`
-    late messages always count and revise old windows; with it, windows close
-    once the watermark passes and their state is freed.
+    They add up over any split of the messages, which means do not.
     """
     timed = decoded.where(F.col("timestamp").isNotNull())
     if watermark:
@@ -70,21 +66,37 @@ def windowed_playlist_stats(
     aggs = []
     for c in WINDOW_MEASURES:
         aggs += [F.sum(F.col(c).cast("decimal(38,0)")).alias(f"_s_{c}"), F.count(c).alias(f"_n_{c}")]
-    grouped = timed.groupBy(F.window("timestamp", length, slide).alias("window")).agg(*aggs)
-    return grouped.select(
+    return timed.groupBy(F.window("timestamp", length, slide).alias("window")).agg(*aggs)
+
+
+def window_means(sums: DataFrame) -> DataFrame:
+    """The window means from `window_sums`, rounded half to even at 2 decimals."""
+    return sums.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         *[mean_half_even(f"_s_{c}", f"_n_{c}").alias(f"avg_{c}") for c in WINDOW_MEASURES],
     )
 
 
-def artist_playlist_index(decoded: DataFrame, identity: str = "name") -> DataFrame:
-    """Score every (artist, playlist, followers, size) group by how much of the playlist the artist fills.
+def windowed_playlist_stats(
+    decoded: DataFrame,
+    length: str = "10 minutes",
+    slide: str = "5 minutes",
+    watermark: str | None = None,
+) -> DataFrame:
+    """Means of playlist size, albums, followers, duration and artists per sliding event-time window.
 
-    index = (entries / num_tracks) * ln(num_followers) * entries. Every group is
-    scored; none is picked as a winner. `identity="pid"` keeps same-titled
-    playlists apart.
+    Windows are half-open and aligned to the epoch; a message belongs to every
+    window containing its timestamp, and one without a timestamp to none. Means
+    skip NULLs and are rounded half to even at 2 decimals. Without `watermark`
+    late messages always count and revise old windows; with it, windows close
+    once the watermark passes and their state is freed.
     """
+    return window_means(window_sums(decoded, length, slide, watermark))
+
+
+def artist_playlist_counts(decoded: DataFrame, identity: str = "name") -> DataFrame:
+    """Entries per (artist, playlist, followers, size) group."""
     if identity == "name":
         keys = ["artist_name", "name", "num_followers", "num_tracks"]
     elif identity == "pid":
@@ -92,8 +104,22 @@ def artist_playlist_index(decoded: DataFrame, identity: str = "name") -> DataFra
     else:
         raise ValueError(f"identity must be 'name' or 'pid', not {identity!r}")
     entries = decoded.select(F.explode("tracks.artist_name").alias("artist_name"), *keys[1:])
-    counted = entries.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_artist_tracks"))
-    return counted.withColumn("index", playlist_index("num_artist_tracks", "num_tracks", "num_followers"))
+    return entries.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_artist_tracks"))
+
+
+def with_playlist_index(counts: DataFrame) -> DataFrame:
+    """Score the groups of `artist_playlist_counts` by how much of the playlist the artist fills."""
+    return counts.withColumn("index", playlist_index("num_artist_tracks", "num_tracks", "num_followers"))
+
+
+def artist_playlist_index(decoded: DataFrame, identity: str = "name") -> DataFrame:
+    """Score every (artist, playlist, followers, size) group by how much of the playlist the artist fills.
+
+    index = (entries / num_tracks) * ln(num_followers) * entries. Every group is
+    scored; none is picked as a winner. `identity="pid"` keeps same-titled
+    playlists apart.
+    """
+    return with_playlist_index(artist_playlist_counts(decoded, identity))
 
 
 def artist_hour_playlist_counts(decoded: DataFrame) -> DataFrame:

@@ -38,6 +38,24 @@ def test_fields_of_the_wrong_type_are_null(spark):
     assert {r["reason"] for r in quality.quarantine_messages(messages(spark, values)).collect()} == {"no_pid", "no_timestamp"}
 
 
+def test_a_time_that_no_year_can_have_is_null_and_quarantined(spark):
+    # Made-up event times outside and at the limits of the years 1 to 9999.
+    seconds = [99999999999999999, -99999999999999999, 253402300800, 253402300799, -62135596800]
+    table = messages(spark, [GOOD.replace("1772323200", str(s)) for s in seconds])
+    rows = decode_messages(table).selectExpr("msg_offset", "pid", "unix_seconds(timestamp) s").orderBy("msg_offset").collect()
+    assert [(r["pid"], r["s"]) for r in rows] == [("7", None)] * 3 + [("7", s) for s in seconds[3:]]
+    assert {r["msg_offset"]: r["reason"] for r in quality.quarantine_messages(table).collect()} == dict.fromkeys(range(3), "no_timestamp")
+
+
+def test_a_slice_file_of_more_than_one_object_is_corrupt(spark):
+    # Made-up files: text or a second object after the first.
+    good = json.dumps({"playlists": [{"pid": 1, "name": "a"}]})
+    files = {"good": f" {good}\n", "text": good + " trailing", "two": good + good, "list": f"[{good}]", "cut": good[:-1], "none": "{}"}
+    slices = spark.createDataFrame(list(files.items()), "file_name string, content string")
+    assert [r["file_name"] for r in prepare.flatten_slices(slices).collect()] == ["good"]
+    assert {r["file_name"] for r in prepare.corrupt_slices(slices).collect()} == set(files) - {"good"}
+
+
 def test_an_odd_element_spares_the_rest_of_a_slice_file(spark):
     content = json.dumps({"info": {}, "playlists": [{"pid": 1, "name": "a"}, 5, None, {"pid": 2, "name": 9}]})
     slices = spark.createDataFrame([("f", content)], "file_name string, content string")
