@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixtape.operators import catalog, cooccurrence, enrich, genres, graph, itemsets, text
+from mixtape.operators import catalog, cooccurrence, enrich, genres, graph, itemsets, similar, text
 from mixtape.operators.snapshot import latest_snapshot
 from mixtape.schema import ARTIST_META, PLAYLIST_RAW, TRACK_META
 from mixtape.sources.playlists import read_table
@@ -117,6 +117,11 @@ def near_duplicate_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cooccurrence.near_duplicate_playlists(_history(spark, tables_dir))
 
 
+def similar_playlists_top_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each playlist, up to five others that share three tracks and 5 % of all their tracks at least."""
+    return similar.similar_playlists(_history(spark, tables_dir))
+
+
 def frequent_track_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Track sets held by at least half a percent of playlists."""
     return itemsets.frequent_track_sets(_history(spark, tables_dir))

@@ -28,6 +28,7 @@ JOBS = {
     "archive_raw_messages": streams.archive_raw_messages,
     "upsert_playlist_snapshot": streams.upsert_playlist_snapshot,
     "run_streaming_analytics": streams.run_streaming_analytics,
+    "serve_streaming_analytics": streams.serve_streaming_analytics,
     "run_batch_rankings": writers.run_batch_rankings,
     "approx_top_tracks_stream": streams.approx_top_tracks_stream,
     "load_playlist_table": preparation.load_playlist_table,
@@ -70,6 +71,7 @@ JOBS = {
     "near_duplicate_playlists": analytics.near_duplicate_playlists,
     "frequent_track_sets": analytics.frequent_track_sets,
     "track_association_rules": analytics.track_association_rules,
+    "similar_playlists_top_threshold": analytics.similar_playlists_top_threshold,
     "artist_pagerank": analytics.artist_pagerank,
     "artist_communities": analytics.artist_communities,
     "enrich_playlist_tracks": analytics.enrich_playlist_tracks,
