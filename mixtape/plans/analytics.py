@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixtape.operators import catalog, cooccurrence, enrich, genres, graph, itemsets, similar, text
+from mixtape.operators import catalog, cooccurrence, dataset, enrich, genres, graph, itemsets, missing, similar, text
+from mixtape.operators.entries import track_entries
 from mixtape.operators.snapshot import latest_snapshot
 from mixtape.schema import ARTIST_META, PLAYLIST_RAW, TRACK_META
+from mixtape.session import scratch_path
+from mixtape.sources.messages import decode_messages, read_message_table
 from mixtape.sources.playlists import read_table
 
 
@@ -152,3 +155,25 @@ def enrich_playlist_tracks_strict(spark: SparkSession, tables_dir: str) -> DataF
     return enrich.enrich_tracks_strict(
         latest_snapshot(_history(spark, tables_dir)), _tracks(spark, tables_dir), _artists(spark, tables_dir)
     )
+
+
+def missing_lookup_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks and artists that the history or the stream names but the lookup tables lack."""
+    decoded = decode_messages(read_message_table(spark, f"{tables_dir.rstrip('/')}/playlist_messages.parquet"))
+    # Stored first: the entries are read several times, and messages are costly to decode.
+    path = scratch_path(spark, "named-targets")
+    for source in (_history(spark, tables_dir), decoded):
+        track_entries(source, ["track_uri", "artist_uri"]).write.mode("append").parquet(path)
+    entries = spark.read.parquet(path)
+    tracks = missing.missing_targets(entries, _tracks(spark, tables_dir), "track_uri", "track")
+    return tracks.unionByName(missing.missing_targets(entries, _artists(spark, tables_dir), "artist_uri", "artist"))
+
+
+def playlist_dataset_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of overall statistics of the history."""
+    return dataset.dataset_statistics(_history(spark, tables_dir))
+
+
+def check_playlist_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playlists of the history that break a rule of its publisher, with the rules broken."""
+    return dataset.check_playlists(_history(spark, tables_dir))

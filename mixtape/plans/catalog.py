@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from mixtape.plans import analytics, preparation, rankings, streams, writers
+from mixtape.plans import analytics, files, preparation, producers, rankings, streams, writers
 
 JOBS = {
     "top_followed_playlists": rankings.top_followed_playlists,
@@ -29,6 +29,8 @@ JOBS = {
     "upsert_playlist_snapshot": streams.upsert_playlist_snapshot,
     "run_streaming_analytics": streams.run_streaming_analytics,
     "serve_streaming_analytics": streams.serve_streaming_analytics,
+    "playlist_follower_growth": streams.playlist_follower_growth,
+    "rank_playlist_files": files.rank_playlist_files,
     "run_batch_rankings": writers.run_batch_rankings,
     "approx_top_tracks_stream": streams.approx_top_tracks_stream,
     "load_playlist_table": preparation.load_playlist_table,
@@ -40,8 +42,9 @@ JOBS = {
     "derive_playlist_totals": preparation.derive_playlist_totals,
     "playlist_total_mismatches": preparation.playlist_total_mismatches,
     "flatten_track_entries": preparation.flatten_track_entries,
-    "publish_api_playlists": preparation.publish_api_playlists,
-    "replay_history_to_stream": preparation.replay_history_to_stream,
+    "publish_api_playlists": producers.publish_api_playlists,
+    "replay_history_to_stream": producers.replay_history_to_stream,
+    "run_playlist_producers": producers.run_playlist_producers,
     "drop_seen_playlists": preparation.drop_seen_playlists,
     "latest_playlist_snapshot": preparation.latest_playlist_snapshot,
     "clean_artist_meta": preparation.clean_artist_meta,
@@ -75,5 +78,8 @@ JOBS = {
     "artist_pagerank": analytics.artist_pagerank,
     "artist_communities": analytics.artist_communities,
     "enrich_playlist_tracks": analytics.enrich_playlist_tracks,
+    "missing_lookup_targets": analytics.missing_lookup_targets,
+    "playlist_dataset_statistics": analytics.playlist_dataset_statistics,
+    "check_playlist_dataset": analytics.check_playlist_dataset,
     "enrich_playlist_tracks_strict": analytics.enrich_playlist_tracks_strict,
 }

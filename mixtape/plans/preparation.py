@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mixtape.operators import prepare as P
 from mixtape.operators import quality
 from mixtape.operators.snapshot import latest_snapshot
+from mixtape.plans.stored import stored
 from mixtape.schema import API_PAYLOAD, ARTIST_META, PLAYLIST_RAW, SEEN_IDS, TRACK_META
 from mixtape.session import scratch_path
 from mixtape.sources.messages import decode_messages, read_message_table
@@ -16,9 +17,6 @@ from mixtape.sources.playlists import read_table
 from mixtape.sources.sinks import write_result
 
 
-OUTBOX = "pid string, value string"
-
-
 def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -27,6 +25,7 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_message_table(spark, _path(tables_dir, "playlist_messages"))
 
 
+@stored()
 def load_playlist_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The playlist history read with the declared schema; collaborative as a boolean."""
     return load_typed(spark, _path(tables_dir, "playlists"))
@@ -39,6 +38,7 @@ def read_playlists_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_inferred(spark, folder)
 
 
+@stored()
 def flatten_slice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed playlist row per listed playlist of every valid slice file."""
     return P.flatten_slices(read_table(spark, tables_dir, "slice_docs"))
@@ -75,29 +75,19 @@ def playlist_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame
     return P.playlist_total_mismatches(read_table(spark, tables_dir, "playlists", PLAYLIST_RAW))
 
 
+@stored()
 def flatten_track_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One flat row per track entry of the history."""
     return P.flatten_track_entries(read_table(spark, tables_dir, "playlists", PLAYLIST_RAW))
 
 
-def publish_api_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream messages for new API playlists: one per pid, none already sent."""
-    payloads = read_table(spark, tables_dir, "api_payloads", API_PAYLOAD)
-    return P.publish_api_messages(payloads, read_table(spark, tables_dir, "seen_ids", SEEN_IDS))
-
-
-def replay_history_to_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream messages replaying the history: one per pid, none already sent, stamped with send time."""
-    history = read_table(spark, tables_dir, "playlists", PLAYLIST_RAW)
-    return P.replay_history_messages(history, read_table(spark, tables_dir, "seen_ids", SEEN_IDS))
-
-
 def drop_seen_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded messages deduplicated by pid (first arrival wins), ids already seen dropped."""
     decoded = decode_messages(_messages(spark, tables_dir))
     return P.drop_seen_playlists(decoded, read_table(spark, tables_dir, "seen_ids", SEEN_IDS))
 
 
+@stored(key="pid")
 def latest_playlist_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per pid from the history, the latest version winning."""
     return latest_snapshot(read_table(spark, tables_dir, "playlists", PLAYLIST_RAW))
@@ -113,6 +103,7 @@ def clean_track_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "track_meta", TRACK_META).dropDuplicates(["track_uri"])
 
 
+@stored()
 def build_batch_playlist_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History plus the archived stream as the one batch playlist table, without dedup."""
     history = read_table(spark, tables_dir, "playlists", PLAYLIST_RAW)
@@ -129,11 +120,13 @@ def write_batch_playlist_table(spark: SparkSession, history_path: str, archive_p
     return spark.read.parquet(out_path)
 
 
+@stored()
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that cannot serve as playlists, with the reason."""
     return quality.quarantine_messages(_messages(spark, tables_dir))
 
 
+@stored()
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily validation report of the raw stream."""
     return quality.message_quality_report(_messages(spark, tables_dir))
@@ -142,38 +135,3 @@ def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival hour, how far event time trails broker time."""
     return quality.stream_event_lag(_messages(spark, tables_dir))
-
-
-def publish_new_playlists(spark: SparkSession, messages: DataFrame, outbox: str, batch_name: str) -> DataFrame:
-    """Publish messages (pid, value) into an outbox folder, skipping pids the outbox already holds.
-
-    The outbox is the record of what was sent: a batch is one folder written in
-    one commit, and pids already present are excluded before writing, so after a
-    restart no pid is sent twice. Returns the rows written.
-    """
-    already = _outbox_pids(spark, outbox)
-    fresh = messages if already is None else messages.join(already, "pid", "left_anti")
-    target = f"{outbox.rstrip('/')}/batch={batch_name}"
-    if not _exists(spark, f"{target}/_SUCCESS"):  # a batch that was sent stays as it is
-        fresh.select("pid", "value").write.mode("overwrite").parquet(target)
-    return spark.read.schema(OUTBOX).parquet(target)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
-
-
-def _outbox_pids(spark: SparkSession, outbox: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(outbox)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    return spark.read.schema(OUTBOX).parquet(outbox).select("pid").distinct()
-
-
-def seen_after_publishing(spark: SparkSession, seen: DataFrame, outbox: str) -> DataFrame:
-    """The seen list extended with every pid in the outbox."""
-    published = _outbox_pids(spark, outbox)
-    return seen if published is None else seen.select("pid").unionByName(published).distinct()

@@ -164,6 +164,12 @@ def upsert_playlist_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, "upsert_playlist_snapshot", frame, "update", keys=["pid"], initial=initial)
 
 
+def playlist_follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Followers that each playlist gained between its first and last appearance on the stream (update)."""
+    frame = Q.first_and_last_followers(decoded_stream(spark, tables_dir))
+    return Q.follower_growth(_run(spark, "playlist_follower_growth", frame, "update", keys=["pid"]))
+
+
 def approx_top_tracks_stream(spark: SparkSession, tables_dir: str, share: float = 0.001, capacity: int = 10_000) -> DataFrame:
     """Tracks above `share` of all streamed entries, from a bounded summary of `capacity` counters.
 

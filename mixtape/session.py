@@ -57,6 +57,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/mixtape/{name}-{uuid.uuid4().hex}"
 
 
+def result_path(spark: SparkSession, name: str) -> str:
+    """Where the result collection `name` lies: in `spark.mixtape.results.dir`, by default under the shared checkpoint folder."""
+    root = spark.conf.get("spark.mixtape.results.dir", None) or f"{shared_dir(spark)}/mixtape/results"
+    return f"{root.rstrip('/')}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever store it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def remove_made(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller made earlier in this run, on whatever store it lies."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

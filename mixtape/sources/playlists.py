@@ -40,6 +40,13 @@ def read_playlists_inferred(spark: SparkSession, paths: str | Sequence[str]) ->
     return spark.read.json(paths)
 
 
+def read_slice_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Slice files as they lie in a folder: one row per file with its name and its whole text."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    files = spark.read.text(paths, wholetext=True)
+    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+
+
 def read_json_documents(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read each file as one multi-line JSON document (one row per file)."""
     paths = [paths] if isinstance(paths, str) else list(paths)

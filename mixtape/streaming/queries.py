@@ -160,3 +160,24 @@ def distinct_artists_per_hour(decoded: DataFrame, rsd: float = 0.02) -> DataFram
     entries = timed.select(F.window("timestamp", "1 hour").alias("hour"), F.explode("tracks.artist_uri").alias("artist_uri"))
     counted = entries.groupBy("hour").agg(F.approx_count_distinct("artist_uri", rsd).alias("artists"))
     return counted.select(F.col("hour.start").alias("hour_start"), F.col("artists").cast("bigint"))
+
+
+def first_and_last_followers(decoded: DataFrame) -> DataFrame:
+    """Per pid, its earliest and latest event time and the followers it had then; works as a streaming aggregation.
+
+    The state of a pid is two (time, followers) pairs, so neither the order nor the batches in which
+    messages arrive matter. Of several messages at one time, the one with most followers counts.
+    """
+    usable = decoded.where(F.col("pid").isNotNull() & F.col("timestamp").isNotNull() & F.col("num_followers").isNotNull())
+    earliest = F.min(F.struct("timestamp", (-F.col("num_followers")).alias("minus")))
+    latest = F.max(F.struct("timestamp", "num_followers"))
+    return usable.groupBy("pid").agg(earliest.alias("first"), latest.alias("last"))
+
+
+def follower_growth(seen: DataFrame) -> DataFrame:
+    """Followers gained between the first and the last time of `first_and_last_followers`, where these differ."""
+    followers = [(-F.col("first.minus")).alias("first_followers"), F.col("last.num_followers").alias("last_followers")]
+    grown = seen.where(F.col("first.timestamp") < F.col("last.timestamp")).select(
+        "pid", F.col("first.timestamp").alias("first_seen"), F.col("last.timestamp").alias("last_seen"), *followers
+    )
+    return grown.withColumn("gain", F.col("last_followers") - F.col("first_followers"))

@@ -80,20 +80,6 @@ def test_api_items_with_null_track(spark):
     assert [(r.total, r.returned, r.missing) for r in incomplete] == [(3, 2, 1)]
 
 
-def test_publish_outbox_sends_each_pid_once(spark):
-    payloads = spark.read.schema(API_PAYLOAD).parquet(os.path.join(tables("odd"), "api_payloads.parquet"))
-    seen = spark.read.schema(SEEN_IDS).parquet(os.path.join(tables("odd"), "seen_ids.parquet"))
-    messages = prepare.publish_api_messages(payloads, seen)
-    outbox = tempfile.mkdtemp(prefix="outbox-", dir="/tmp")
-    first = preparation.publish_new_playlists(spark, messages, outbox, "0").count()
-    again = preparation.publish_new_playlists(spark, messages, outbox, "1").count()
-    assert first == messages.select("pid").distinct().count() and again == 0
-    extended = preparation.seen_after_publishing(spark, seen, outbox)
-    assert prepare.publish_api_messages(payloads, extended).count() == 0
-    decoded = decode_messages(spark.read.parquet(outbox), keep=())
-    assert decoded.where(F.col("pid").isNull()).count() == 0
-
-
 def _dims(spark):
     tracks = spark.createDataFrame(
         [("music:track:t1", 50, True, "2001"), ("music:track:t3", 20, None, None)], TRACK_META

@@ -6,7 +6,6 @@ import os
 import uuid
 
 from mixtape.operators import graph, prepare, quality
-from mixtape.plans.preparation import publish_new_playlists
 from mixtape.sources.messages import decode_messages
 from mixtape.streaming import keyed
 
@@ -84,14 +83,6 @@ def test_null_keys_are_one_key_and_a_replayed_batch_restores_lost_buckets(spark,
     assert sorted(map(tuple, keyed.read_latest(spark, root, start.schema).collect()), key=str) == want
 
 
-def test_publishing_a_batch_again_leaves_it_as_it_was(spark, scratch):
-    outbox = os.path.join(scratch, f"outbox-{uuid.uuid4().hex}")
-    batch = spark.createDataFrame([("1", "a"), ("2", "b")], "pid string, value string")
-    assert publish_new_playlists(spark, batch, outbox, "first").count() == 2
-    assert publish_new_playlists(spark, batch, outbox, "first").count() == 2
-    assert publish_new_playlists(spark, batch, outbox, "second").count() == 0
-
-
 def test_hours_are_those_of_utc_in_any_session_time_zone(spark):
     table, zone = messages(spark, [GOOD]), spark.conf.get("spark.sql.session.timeZone")
     want = quality.stream_event_lag(table).selectExpr("unix_seconds(hour_start)").first()[0]

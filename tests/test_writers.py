@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from mixtape.plans import preparation, rankings, writers
+from mixtape.session import result_path
 from tests.conftest import tables
 
 
@@ -19,12 +22,28 @@ def test_run_batch_rankings_writes_every_collection_twice_without_growth(spark):
         assert first[name] == job(spark, folder).count()
 
 
-def test_keyed_snapshot_and_reports(spark):
+STORED = [
+    *(getattr(rankings, name) for name in (*rankings.RANKINGS, "top_playlists_per_artist_by_pid")),
+    preparation.load_playlist_table,
+    preparation.flatten_slice_files,
+    preparation.flatten_track_entries,
+    preparation.build_batch_playlist_table,
+    preparation.latest_playlist_snapshot,
+    preparation.quarantine_bad_messages,
+    preparation.message_quality_report,
+]
+
+
+@pytest.mark.parametrize("job", STORED, ids=lambda job: job.__name__)
+def test_a_job_replaces_its_own_collection(spark, job):
+    job(spark, tables("sf0.001"))
+    returned = job(spark, tables("odd")).count()
+    stored = spark.read.parquet(result_path(spark, job.__name__))
+    assert stored.count() == returned == job.__wrapped__(spark, tables("odd")).count()
+
+
+def test_a_job_stores_where_the_caller_says(spark):
     out = tempfile.mkdtemp(prefix="stored-", dir="/tmp")
-    folder = tables("odd")
-    snap = writers.store_snapshot(spark, folder, f"{out}/snapshot")
-    assert snap.count() == snap.select("pid").distinct().count() == preparation.latest_playlist_snapshot(spark, folder).count()
-    assert writers.store_quarantine(spark, folder, f"{out}/quarantine").count() == preparation.quarantine_bad_messages(spark, folder).count()
-    assert writers.store_quality_report(spark, folder, f"{out}/report").count() == preparation.message_quality_report(spark, folder).count()
-    assert writers.store_track_entries(spark, folder, f"{out}/entries").count() == preparation.flatten_track_entries(spark, folder).count()
-    assert writers.store_playlist_table(spark, folder, f"{out}/typed").count() == preparation.load_playlist_table(spark, folder).count()
+    preparation.latest_playlist_snapshot(spark, tables("odd"), f"{out}/snapshot")
+    snapshot = spark.read.parquet(f"{out}/snapshot")
+    assert snapshot.count() == snapshot.select("pid").distinct().count() > 0
