@@ -96,6 +96,7 @@ def pagerank(
             F.max(F.abs(F.col("r") - F.col("_old")) / F.col("r")).alias("delta"),
             F.sum(F.when(~F.col("linked"), F.col("r")).otherwise(0.0)).alias("dangling"),
         ).first()
+        remove_scratch(spark, f"{root}/round={i - 1}")
         ranks = written.drop("_old")
         dangling = stats["dangling"] or 0.0
         if (stats["delta"] or 0.0) < tol:

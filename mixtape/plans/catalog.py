@@ -2,84 +2,22 @@
 
 from __future__ import annotations
 
+import inspect
+from types import ModuleType
+
 from mixtape.plans import analytics, files, preparation, producers, rankings, streams, writers
 
-JOBS = {
-    "top_followed_playlists": rankings.top_followed_playlists,
-    "top_playlists_per_artist": rankings.top_playlists_per_artist,
-    "top_playlists_per_artist_by_pid": rankings.top_playlists_per_artist_by_pid,
-    "top_playlists_per_track": rankings.top_playlists_per_track,
-    "top_playlists_per_duration_band": rankings.top_playlists_per_duration_band,
-    "best_playlist_per_artist": rankings.best_playlist_per_artist,
-    "top_playlists_per_artist_trio": rankings.top_playlists_per_artist_trio,
-    "top_playlists_per_track_trio": rankings.top_playlists_per_track_trio,
-    "decode_playlist_messages": streams.decode_playlist_messages,
-    "playlist_follower_feed": streams.playlist_follower_feed,
-    "trending_artists": streams.trending_artists,
-    "trending_tracks": streams.trending_tracks,
-    "windowed_playlist_stats": streams.windowed_playlist_stats,
-    "windowed_playlist_stats_watermarked": streams.windowed_playlist_stats_watermarked,
-    "artist_playlist_index": streams.artist_playlist_index,
-    "artist_playlist_index_by_pid": streams.artist_playlist_index_by_pid,
-    "trending_artists_hourly": streams.trending_artists_hourly,
-    "streaming_genre_counts": streams.streaming_genre_counts,
-    "approx_distinct_artists_per_hour": streams.approx_distinct_artists_per_hour,
-    "dedup_playlist_stream": streams.dedup_playlist_stream,
-    "archive_raw_messages": streams.archive_raw_messages,
-    "upsert_playlist_snapshot": streams.upsert_playlist_snapshot,
-    "run_streaming_analytics": streams.run_streaming_analytics,
-    "serve_streaming_analytics": streams.serve_streaming_analytics,
-    "playlist_follower_growth": streams.playlist_follower_growth,
-    "rank_playlist_files": files.rank_playlist_files,
-    "run_batch_rankings": writers.run_batch_rankings,
-    "approx_top_tracks_stream": streams.approx_top_tracks_stream,
-    "load_playlist_table": preparation.load_playlist_table,
-    "read_playlists_inferred": preparation.read_playlists_inferred,
-    "flatten_slice_files": preparation.flatten_slice_files,
-    "corrupt_slice_report": preparation.corrupt_slice_report,
-    "normalize_api_playlists": preparation.normalize_api_playlists,
-    "incomplete_api_payloads": preparation.incomplete_api_payloads,
-    "derive_playlist_totals": preparation.derive_playlist_totals,
-    "playlist_total_mismatches": preparation.playlist_total_mismatches,
-    "flatten_track_entries": preparation.flatten_track_entries,
-    "publish_api_playlists": producers.publish_api_playlists,
-    "replay_history_to_stream": producers.replay_history_to_stream,
-    "run_playlist_producers": producers.run_playlist_producers,
-    "drop_seen_playlists": preparation.drop_seen_playlists,
-    "latest_playlist_snapshot": preparation.latest_playlist_snapshot,
-    "clean_artist_meta": preparation.clean_artist_meta,
-    "clean_track_meta": preparation.clean_track_meta,
-    "build_batch_playlist_table": preparation.build_batch_playlist_table,
-    "quarantine_bad_messages": preparation.quarantine_bad_messages,
-    "message_quality_report": preparation.message_quality_report,
-    "stream_event_lag": preparation.stream_event_lag,
-    "artist_reach": analytics.artist_reach,
-    "top_tracks_by_playlist_count": analytics.top_tracks_by_playlist_count,
-    "top_albums_by_playlist_count": analytics.top_albums_by_playlist_count,
-    "popularity_decile_presence": analytics.popularity_decile_presence,
-    "track_name_collisions": analytics.track_name_collisions,
-    "duration_band_summary": analytics.duration_band_summary,
-    "follower_percentiles_by_band": analytics.follower_percentiles_by_band,
-    "approx_artist_reach": analytics.approx_artist_reach,
-    "genre_share_per_playlist": analytics.genre_share_per_playlist,
-    "genre_popularity": analytics.genre_popularity,
-    "top_playlists_per_genre": analytics.top_playlists_per_genre,
-    "explicit_share_per_playlist": analytics.explicit_share_per_playlist,
-    "playlist_release_era": analytics.playlist_release_era,
-    "popular_playlist_titles": analytics.popular_playlist_titles,
-    "artist_name_variants": analytics.artist_name_variants,
-    "artist_pair_cooccurrence": analytics.artist_pair_cooccurrence,
-    "track_pair_cooccurrence": analytics.track_pair_cooccurrence,
-    "related_artists": analytics.related_artists,
-    "near_duplicate_playlists": analytics.near_duplicate_playlists,
-    "frequent_track_sets": analytics.frequent_track_sets,
-    "track_association_rules": analytics.track_association_rules,
-    "similar_playlists_top_threshold": analytics.similar_playlists_top_threshold,
-    "artist_pagerank": analytics.artist_pagerank,
-    "artist_communities": analytics.artist_communities,
-    "enrich_playlist_tracks": analytics.enrich_playlist_tracks,
-    "missing_lookup_targets": analytics.missing_lookup_targets,
-    "playlist_dataset_statistics": analytics.playlist_dataset_statistics,
-    "check_playlist_dataset": analytics.check_playlist_dataset,
-    "enrich_playlist_tracks_strict": analytics.enrich_playlist_tracks_strict,
-}
+
+def _jobs(module: ModuleType) -> dict:
+    """Public functions of a module that can be called with a session and a folder of tables alone."""
+    found = {}
+    for name, job in vars(module).items():
+        if name.startswith("_") or not inspect.isfunction(job) or job.__module__ != module.__name__:
+            continue
+        parameters = list(inspect.signature(job).parameters.values())
+        if [p.name for p in parameters[:2]] == ["spark", "tables_dir"] and all(p.default is not p.empty for p in parameters[2:]):
+            found[name] = job
+    return found
+
+
+JOBS = {name: job for module in (rankings, streams, files, preparation, producers, writers, analytics) for name, job in _jobs(module).items()}

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mixtape.operators import prepare as P
 from mixtape.operators import rankings as R
 from mixtape.plans.stored import stored
-from mixtape.plans.streams import message_stream
 from mixtape.schema import PLAYLIST_COLUMNS
 from mixtape.session import scratch_path
-from mixtape.sources.messages import decode_messages
+from mixtape.sources.messages import decode_messages, message_stream
 from mixtape.sources.playlists import read_table
 from mixtape.sources.sinks import archive_messages, write_result
 from mixtape.streaming.runner import run_until_caught_up

@@ -18,30 +18,13 @@ from mixtape.operators.snapshot import latest_snapshot, stream_upsert_rows
 from mixtape.operators.prepare import exclude_seen
 from mixtape.schema import ARTIST_META, PLAYLIST_RAW, SEEN_IDS
 from mixtape.session import scratch_path
-from mixtape.sources.messages import decode_messages, read_message_stream
+from mixtape.sources.messages import decoded_stream, message_stream
 from mixtape.sources.playlists import read_table
 from mixtape.streaming import heavy_hitters as heavy
 from mixtape.streaming import queries as Q
 from mixtape.streaming import runner, service
 
 
-def table_glob(tables_dir: str, name: str) -> str:
-    """Path pattern for a stream over `<name>.parquet`.
-
-    A file stream source needs a folder or a glob; the one-character class
-    matches the table whether it is stored as a single file or as a folder.
-    """
-    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
-
-
-def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_message_stream(spark, "parquet", path=table_glob(tables_dir, "playlist_messages"))
-
-
-def decoded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_messages(message_stream(spark, tables_dir))
-
-
 def state_partitions(spark: SparkSession) -> int:
     """State-store partitions for a new stream query: one per core of the cluster."""
     try:
@@ -192,53 +175,21 @@ def approx_top_tracks_stream(spark: SparkSession, tables_dir: str, share: float
     return found.select(F.col("item").alias("track_uri"), F.col("estimate").alias("entries"))
 
 
-# Stream analytics started together from one decoded stream: name -> (query, output mode).
-ANALYTICS = {
-    "playlist_follower_feed": (Q.playlist_followers, "append"),
-    "trending_artists": (Q.trending_artists, "complete"),
-    "trending_tracks": (Q.trending_tracks, "complete"),
-    "windowed_playlist_stats": (Q.windowed_playlist_stats, "complete"),
-    "artist_playlist_index": (Q.artist_playlist_index, "complete"),
-}
-
-
-def start_streaming_analytics(decoded: DataFrame, out_root: str, checkpoint_root: str, trigger: dict | None = None):
-    """Start the feed, both trend counts, the window means and the artist index on one decoded stream.
-
-    Each query has its own checkpoint folder and sink, so each recovers on its
-    own. Returns {name: (query, sink path, output frame, mode)}.
-    """
-    started = {}
-    for name, (query, mode) in ANALYTICS.items():
-        frame = query(decoded)
-        path = f"{out_root.rstrip('/')}/{name}"
-        handle = runner.start(
-            frame,
-            mode,
-            path,
-            f"{checkpoint_root.rstrip('/')}/{name}",
-            trigger=trigger,
-            state_partitions=state_partitions(decoded.sparkSession),
-        )
-        started[name] = (handle, path, frame, mode)
-    return started
+def _collection_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in each collection of the live service."""
+    counts = [
+        service.read_collection(spark, root, name).select(F.lit(name).alias("collection"), F.count(F.lit(1)).alias("rows"))
+        for name in service.COLLECTIONS
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def run_streaming_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode the stream once and run the five stream analytics together until caught up.
-
-    Returns one row per query with its sink and the rows it holds.
-    """
+    """Decode the messages that are there now once for all five stream analytics, and count the rows of each result."""
     root = scratch_path(spark, "run_streaming_analytics")
-    started = start_streaming_analytics(decoded_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint", {"availableNow": True})
-    runner.run_until_caught_up([handle for handle, _, _, _ in started.values()])
-    summary = None
-    for name, (_, path, frame, mode) in started.items():
-        counted = runner.read_sink(spark, frame, mode, path).select(
-            F.lit(name).alias("query"), F.lit(mode).alias("mode"), F.lit(path).alias("sink"), F.count(F.lit(1)).alias("rows")
-        )
-        summary = counted if summary is None else summary.unionByName(counted)
-    return summary
+    query = service.serve(message_stream(spark, tables_dir), root, {"availableNow": True}, partitions=state_partitions(spark))
+    runner.run_until_caught_up([query])
+    return _collection_rows(spark, root).withColumn("root", F.lit(root))
 
 
 def serve_streaming_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,8 +200,4 @@ def serve_streaming_analytics(spark: SparkSession, tables_dir: str) -> DataFrame
         query.processAllAvailable()
     finally:
         query.stop()
-    counts = [
-        service.read_collection(spark, root, name).select(F.lit(name).alias("collection"), F.count(F.lit(1)).alias("rows"))
-        for name in service.COLLECTIONS
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return _collection_rows(spark, root)

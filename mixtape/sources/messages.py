@@ -62,6 +62,25 @@ def decode_messages(messages: DataFrame, value_col: str = "value", keep: tuple[s
     return parsed.select(*cols, *playlist_fields("_m", "_v"))
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """Path pattern for a stream over `<name>.parquet`.
+
+    A file stream source needs a folder or a glob; the one-character class
+    matches the table whether it is stored as a single file or as a folder.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived messages of a folder of tables, as a stream."""
+    return read_message_stream(spark, "parquet", path=table_glob(tables_dir, "playlist_messages"))
+
+
+def decoded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived messages of a folder of tables, decoded, as a stream."""
+    return decode_messages(message_stream(spark, tables_dir))
+
+
 def one_object(value: Column) -> Column:
     """The value as a VARIANT if its text is exactly one JSON object, else NULL.
 

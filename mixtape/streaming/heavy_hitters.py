@@ -44,7 +44,7 @@ def merge_counts(summary: DataFrame, counts: DataFrame, capacity: int) -> DataFr
         .unionByName(counts.select("item", F.col("n").cast("bigint")))
         .groupBy("item")
         .agg(F.sum("n").cast("bigint").alias("counter"))
-    ).cache()
+    )
     largest = merged.orderBy(F.col("counter").desc()).limit(capacity + 1).agg(
         F.count(F.lit(1)).alias("k"), F.min("counter").alias("smallest")
     ).first()
@@ -67,8 +67,11 @@ def summary_batches(root: str, item_col: str, capacity: int) -> Callable[[DataFr
         previous = spark.read.schema(SUMMARY).parquet(version_path(root, batch_id))
         counts = batch.where(F.col(item_col).isNotNull()).groupBy(F.col(item_col).alias("item")).agg(
             F.count(F.lit(1)).alias("n")
-        )
-        merge_counts(previous, counts, capacity).write.mode("overwrite").parquet(version_path(root, batch_id + 1))
+        ).persist()
+        try:
+            merge_counts(previous, counts, capacity).write.mode("overwrite").parquet(version_path(root, batch_id + 1))
+        finally:
+            counts.unpersist()
 
     return apply
 

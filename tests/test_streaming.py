@@ -120,19 +120,3 @@ def test_stream_dedup_emits_each_pid_once_across_restarts(spark):
     for r in batch.collect():
         first_seen.setdefault(r.pid, set()).add(r.msg_offset)
     assert all(r.msg_offset in first_seen[r.pid] for r in got)
-
-
-def test_streaming_analytics_start_together_and_match_batch(spark):
-    from mixtape.plans import streams
-
-    staging, chunks = _split_messages(spark, 2)
-    for i, c in enumerate(chunks):
-        _add(c, staging, i)
-    out = tempfile.mkdtemp(prefix="analytics-", dir="/tmp")
-    decoded = decode_messages(_stream(spark, staging))
-    started = streams.start_streaming_analytics(decoded, f"{out}/sinks", f"{out}/ck", {"availableNow": True})
-    runner.run_until_caught_up([handle for handle, _, _, _ in started.values()])
-    batch = decode_messages(_batch(spark, staging))
-    for name, (query, mode) in streams.ANALYTICS.items():
-        _, path, frame, _ = started[name]
-        assert _rows(runner.read_sink(spark, frame, mode, path)) == _rows(query(batch)), name
