@@ -26,7 +26,7 @@ PREFIXES = (5, 6)  # bytes at the start of a word that count as tokens of their
 
 @dataclass
 class ToxicityModel:
-    """Token log-odds and the calibration of segment scores; at most `max_tokens` tokens."""
+    """Token log-odds and the calibration of segment scores."""
 
     tokens: np.ndarray  # sorted hashes
     log_odds: np.ndarray
@@ -47,21 +47,23 @@ def _tokens(block: W.Block) -> tuple[W.Words, list[np.ndarray]]:
     return found, [W.hash_words(block, w) for w in (found, *starts)]
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _placed_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each different token of a document with a hash of the two words before it."""
     for batch in batches:
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(np.int64)
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(np.int32)
+        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for block in W.blocks(batch["text"]):
             found, hashes = _tokens(block.lowered())
-            label = np.repeat(toxic[block.first : block.first + len(block)], np.diff(found.first))
+            row = np.repeat(np.arange(block.first, block.first + len(block)), np.diff(found.first))
             # A word no longer than a prefix yields the same hash again; it counts once.
-            once = [np.ones(len(label), bool)] + [found.end - found.start > n for n in PREFIXES]
+            once = [np.ones(len(row), bool)] + [found.end - found.start > n for n in PREFIXES]
             before = np.r_[np.zeros(2, np.uint64), hashes[0]]
             before = W.mix(before[1:-1] + W.mix(before[:-2]))
-            token, context, label = (np.concatenate([x[o] for x, o in zip(parts, once)]) for parts in (hashes, [before] * len(once), [label] * len(once)))
-            _, first = np.unique(W.mix(token ^ context) + label.astype(np.uint64), return_index=True)
+            token, context, row = (np.concatenate([x[o] for x, o in zip(parts, once)]) for parts in (hashes, [before] * len(once), [row] * len(once)))
+            _, first = np.unique(W.mix(token ^ context) + row.astype(np.uint64), return_index=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(token[first].view(np.int64)), pa.array(context[first].view(np.int64)), pa.array(label[first])],
-                names=["token", "context", "toxic"],
+                [pa.array(token[first].view(np.int64)), pa.array(context[first].view(np.int64)), pa.array(ids[row[first]]), pa.array(toxic[row[first]])],
+                names=["token", "context", "doc_id", "toxic"],
             )
 
 
@@ -136,7 +138,13 @@ def _calibrate(model: ToxicityModel, rows: list, weights: dict[int, float]) -> N
     words = np.concatenate([own for own, _ in clean]) if clean else np.zeros(0)
     if len(words):
         model.scale = _scale_of(words)
-        model.density = (1 + sum(len(s) for _, s in clean)) / len(words)
+        chance = np.array([score for _, segments in clean for _, _, score in segments])
+        if len(chance):
+            # The upper half of the chance segments shows how fast their number falls with the score.
+            middle = np.median(chance)
+            upper = chance[chance >= middle]
+            model.scale = min(model.scale, 1 / max(float((upper - middle).mean()), 0.05))
+            model.density = len(upper) * float(np.exp(model.scale * middle)) / len(words)
     x = np.array([surprise(model, len(own), segments)[0] for _, own, segments in rows])
     y = np.array([toxic for toxic, _, _ in rows], float)
     w = np.array([weights[t] for t, _, _ in rows])
@@ -165,13 +173,13 @@ def _scored_sample(model: ToxicityModel):
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_tokens: int = 50_000, prior: float = 1000.0, cost: float = 0.25
+    docs: DataFrame, labels: DataFrame, max_rows: int = 5000, prior: float = 1000.0, cost: float = 0.25
 ) -> ToxicityModel:
     """Learn token log-odds and their calibration from labelled documents.
 
     `labels` has doc_id and toxic (0 or 1); rows with a null in either are left out. Of
-    each class about `max_rows` documents are used, chosen by a hash of doc_id: half for
-    the log-odds, a quarter as many at most for the calibration. `prior` is the weight
+    each class about `max_rows` documents are used, chosen by a hash of doc_id: three quarters
+    for the log-odds, the others for the calibration. `prior` is the weight
     of the Dirichlet prior in words, `cost` what every word takes off a segment.
     """
     spark = docs.sparkSession
@@ -182,27 +190,32 @@ def fit_toxicity(
     path = scratch_path(spark, "toxicity-sample")
     docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").write.parquet(path)
     sample = spark.read.parquet(path).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(8)))
-    # A token counts once for each different pair of words before it. Copies of a toxic document
-    # repeat all of its words, but not in new places.
+    # A token counts once for each document that has it in a place (after two words) where no earlier
+    # document of its class has it. So neither a long document nor copies of one make its usual words telling.
     counts = (
-        sample.where("part < 4").select("text", "toxic").mapInArrow(_count_tokens, "token long, context long, toxic long")
-        .distinct().groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+        sample.where("part < 6").select("doc_id", "text", "toxic")
+        .mapInArrow(_placed_tokens, "token long, context long, doc_id long, toxic int")
+        .groupBy("token", "context", "toxic").agg(F.min("doc_id").alias("doc_id"))
+        .select("token", "toxic", "doc_id").distinct()
+        .groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     )
     total = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     n1, n0 = (float(x or 0) for x in total)
-    alpha = (F.col("toxic") + F.col("clean")) * (prior / max(n1 + n0, 1.0))
+    alpha = (F.col("toxic") + F.col("clean")) * (prior / max(n1 + n0, 1.0)) + 0.5
     hits, misses = F.col("toxic") + alpha, F.col("clean") + alpha
     odds = F.log(hits / (n1 + prior - hits)) - F.log(misses / (n0 + prior - misses))
-    # Likelihood ratio against a token that falls to both classes by their size; 14 is passed by chance once in about ten million.
+    # Rare words say less than their counts suggest: take the cautious end of a 90 % interval.
+    odds = F.signum(odds) * F.greatest(F.abs(odds) - 1.64 * F.sqrt(1 / hits + 1 / misses), F.lit(0.0))
+    # Likelihood ratio against a token that falls to both classes by their size; 10 is passed by chance once in about a hundred thousand.
     parts = [F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / ((F.col("toxic") + F.col("clean")) * (n / max(n1 + n0, 1.0))))).otherwise(0.0) for c, n in (("toxic", n1), ("clean", n0))]
     telling = (
         counts.select("token", odds.alias("odds"), (parts[0] + parts[1]).alias("evidence"))
-        .where("evidence >= 14 and abs(odds) >= 0.7").orderBy(F.desc("evidence"), "token").limit(max_tokens).toPandas()
+        .where("evidence >= 10 and abs(odds) >= 0.7").toPandas()
     )
     token = telling["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(token)
     model = ToxicityModel(token[order], telling["odds"].to_numpy(float)[order], cost)
-    held = sample.where("part = 4 or part > 4 and toxic = 1").select("text", "toxic")
+    held = sample.where("part = 6 or part = 7 and toxic = 1").select("text", "toxic")
     rows = [
         (r["toxic"], np.frombuffer(r["scores"], "<f4").astype(float), [(0, 0, float(s)) for s in np.frombuffer(r["segments"], "<f4")])
         for r in held.mapInArrow(_scored_sample(model), "toxic int, scores binary, segments binary").toLocalIterator()

@@ -2,7 +2,11 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from mixtape.llm.jobs import toxicity_scores
 from mixtape.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from tests.conftest import tables
 
 
 def best_segments(scores, offset=0):
@@ -50,3 +54,14 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert score_toxicity(docs, model).count() == 0
+
+
+def test_leaves_clean_documents_of_every_language_alone(spark):
+    folder = tables("sf0.1")
+    known = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id")
+    unseen = toxicity_scores(spark, folder).where("held_out").join(known, "doc_id")
+    found = unseen.groupBy("lang", "toxic").agg(F.count(F.lit(1)).alias("n"), F.sum("predicted").alias("n_predicted")).collect()
+    assert {r["lang"] for r in found} >= {"de", "en", "es", "fr"}
+    assert all(r["n_predicted"] < 0.01 * r["n"] for r in found if r["toxic"] == 0)
+    toxic = [r for r in found if r["toxic"] == 1]
+    assert sum(r["n_predicted"] for r in toxic) > 0.9 * sum(r["n"] for r in toxic)
