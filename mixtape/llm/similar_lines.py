@@ -1,15 +1,15 @@
 """Remove lines that resemble an earlier line, by an exact set-similarity join in Spark.
 
-A line is the set of its five-word shingles. Equal lines are merged first. Shingles are
-ordered by how rare they are; two sets with a Jaccard similarity of t must share one of
-their first n - ceil(t * n) + 1 shingles, so only these prefixes are compared. Set sizes
-and the place of the shared shingle rule out most other pairs, and the rest are verified
-on the whole sets.
-
-A line goes as soon as one earlier line is like it. So each line first meets only the
-earliest line of each of its prefix shingles and the one just before itself. That settles
-nearly all members of a group of near copies in linear time; only lines that are still
-unsettled meet all earlier lines that share a prefix shingle.
+A line is the set of its words. Equal lines are merged first. Words are ordered by how
+rare they are; two sets with a Jaccard similarity of t must share one of their first
+n - ceil(t * n) + 1 words, so only these prefixes are compared. Set sizes, the place of the
+shared word and a signature of the whole set rule out nearly all other pairs, and the rest
+are verified on the whole sets.
+
+A line goes as soon as one earlier line is like it. So each line first meets the earliest
+line and the one just before itself among those that share one of two words picked by
+hash. That settles most members of a group of near copies in linear time; only lines that
+are still unsettled meet all earlier lines that share a prefix word.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from mixtape.session import scratch_path
 
-_RARITY_BITS = 12  # shingle counts are kept in 2^12 counters, a table of fixed size
-_BROADCAST_LINES = 500_000  # eight bytes each
+_RARITY_BITS = 14  # word counts are kept in 2^14 counters, a table of fixed size
 
 
 def _words(line: Column) -> Column:
@@ -29,36 +28,21 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.when(blanks, F.split(line, r"[\x20\x09-\x0D]")).otherwise(F.split(line, " ")), "")
 
 
-def _word_hashes(line: Column) -> Column:
-    return F.transform(_words(line), lambda w: F.xxhash64(w))
+def _word_set(line: Column) -> Column:
+    """Hashes of the different words of a line."""
+    return F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
 
 
-def _run(hashes: Column, i: Column, k: int) -> Column:
-    """Hash of the k words from place i on; places after the last word count for nothing."""
-    return F.xxhash64(*(F.get(hashes, i + j) for j in range(k)))
+def _slot(word: Column) -> Column:
+    return F.shiftrightunsigned(word, 64 - _RARITY_BITS)
 
 
-def _shingles(line: Column, k: int) -> Column:
-    """Hashes of the runs of k words, repeats left out; fewer words are one run."""
-
-    def runs(h: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - k, F.lit(0))), lambda i: _run(h, i, k))
-
-    # Wrapped in a one-element array so that the text is split once, not for every use.
-    return F.array_distinct(F.element_at(F.transform(F.array(_word_hashes(line)), runs), 1))
-
-
-def _slot(shingle: Column) -> Column:
-    return F.shiftrightunsigned(shingle, 64 - _RARITY_BITS)
-
-
-def _rarity(lines: DataFrame, k: int) -> Column:
-    """Literal array by counter: what turns a shingle's upper bits from its counter into that counter's rank, the rarest lowest."""
+def _rarity(lines: DataFrame) -> Column:
+    """Literal array by counter: what turns a word hash's upper bits from its counter into that counter's rank, the rarest lowest."""
     slots = 1 << _RARITY_BITS
     # The outer form, here and below, keeps Spark from computing the array a second time to test whether it is empty.
-    runs = lines.select(_word_hashes(F.col("line")).alias("h")).select("h", F.posexplode_outer("h").alias("i", "word"))
-    runs = runs.where((F.col("i") == 0) | (F.col("i") <= F.size("h") - k))
-    counts = {r["slot"]: r["count"] for r in runs.groupBy(_slot(_run(F.col("h"), F.col("i"), k)).alias("slot")).count().collect()}
+    words = lines.select(F.explode_outer(_words(F.col("line"))).alias("word"))
+    counts = {r["slot"]: r["count"] for r in words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().collect()}
     rank = {slot: i for i, slot in enumerate(sorted(range(slots), key=lambda s: (counts.get(s, 0), s)))}
     # Ranks start at the lowest signed number, so that sorting by number sorts by rarity.
     changes = ((s ^ rank[s] ^ slots // 2) for s in range(slots))
@@ -75,108 +59,130 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(lines: DataFrame, threshold: float, shingle: int) -> DataFrame:
-    """Prefix shingles that several lines share: token, doc, line (line_key, size, at), with the first line of the token and the one before."""
-    changes = _rarity(lines, shingle)
-    ordered = F.sort_array(F.transform(_shingles(F.col("line"), shingle), lambda s: s.bitwiseXOR(F.get(changes, _slot(s)))))
+def _signature(words: Column, half: int) -> Column:
+    """For each of 64 bits, whether an odd number of words falls on it; each word falls on a bit of one half.
+
+    Two sets differ in at least as many words as their signatures differ in bits.
+    """
+
+    def flip(bits: Column, word: Column) -> Column:
+        own = F.shiftrightunsigned(word, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(1 - half))
+        return bits.bitwiseXOR(F.call_function("shiftleft", own, word.bitwiseAND(F.lit(63)).cast("int")))
+
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
+
+
+def _sets(lines: DataFrame, threshold: float) -> DataFrame:
+    """line_key, doc, size, signatures a and b, prefix (rarest words first) and picks, two commoner words chosen by hash."""
+    changes = _rarity(lines)
+    ordered = F.sort_array(F.transform(_word_set(F.col("line")), lambda w: w.bitwiseXOR(F.get(changes, _slot(w)))))
     size = F.size("sorted")
-    prefix = F.slice("sorted", F.lit(1), size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
-    places = (
-        lines.select("line_key", F.col("first.doc_id").alias("doc"), ordered.alias("sorted"))
-        .select("line_key", "doc", size.alias("size"), prefix.alias("prefix"))
-        .select("line_key", "doc", "size", F.posexplode_outer("prefix").alias("at", "token"))
-        .select("token", "doc", F.struct("line_key", "size", "at").alias("line"))
+    # Words that only one copy has are the rarest, so the picks come from behind the prefix.
+    middle = F.transform(F.slice("sorted", F.floor(size / 5).cast("int") + 1, F.floor(size * 0.3).cast("int") + 1), lambda w: F.xxhash64(w))
+    return (
+        lines.select("line_key", F.col("first.doc_id").alias("doc"), F.explode_outer(F.array(ordered)).alias("sorted"))
+        .select(
+            "line_key",
+            "doc",
+            size.alias("size"),
+            _signature(F.col("sorted"), 0).alias("a"),
+            _signature(F.col("sorted"), 1).alias("b"),
+            F.slice("sorted", F.lit(1), size - F.ceil(size * threshold - 1e-9).cast("int") + 1).alias("prefix"),
+            F.explode_outer(F.array(middle)).alias("middle"),
+        )
+        .withColumn("picks", F.array(F.array_min("middle"), F.array_max("middle")))
+        .drop("middle")
     )
-    by_age = Window.partitionBy("token").orderBy("doc", "line")
-    return places.select(
-        "*",
-        F.first("line").over(by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("head"),
-        F.lag("line").over(by_age).alias("before"),
-        F.lead("doc").over(by_age).alias("after"),
-    ).where("before is not null or after is not null").drop("after")
 
 
-def _possible(a: str, b: str, threshold: float) -> Column:
-    """Whether sizes and places of a shared prefix shingle leave room for the similarity."""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    needed = F.ceil((size_a + size_b) * (threshold / (1 + threshold)) - 1e-9)
-    overlap = F.least(size_a - F.col(f"{a}.at"), size_b - F.col(f"{b}.at"))
-    return (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * threshold - 1e-9) & (overlap >= needed)
+def _possible(x: str, y: str, threshold: float) -> Column:
+    """Whether the sizes and signatures of two sets leave room for the similarity."""
+    size_x, size_y = F.col(f"{x}.size"), F.col(f"{y}.size")
+    differing = sum(F.bit_count(F.col(f"{x}.{half}").bitwiseXOR(F.col(f"{y}.{half}"))) for half in "ab")
+    fits = F.least(size_x, size_y) >= F.greatest(size_x, size_y) * threshold - 1e-9
+    return fits & (differing <= size_x + size_y - 2 * _shared_at_least(size_x, size_y, threshold))
+
+
+def _shared_at_least(size_x: Column, size_y: Column, threshold: float) -> Column:
+    return F.ceil((size_x + size_y) * (threshold / (1 + threshold)) - 1e-9)
 
 
-def _later_lines(pairs: DataFrame, lines: DataFrame, threshold: float, shingle: int) -> DataFrame:
-    """line_key of the later line of each pair (x, y) that is similar enough, and like, the first place of the earlier one."""
+def _later_lines(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """line_key of the later line of each pair (x, y) that is similar enough."""
     spark = lines.sparkSession
     path = scratch_path(spark, "line-pairs")
     pairs.distinct().write.parquet(path)
     pairs = spark.read.parquet(path)
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("line_key")).distinct()
-    # A short list goes to every task; a long one is joined by key.
-    wanted = F.broadcast(wanted) if wanted.count() <= _BROADCAST_LINES else wanted
-    sets = lines.join(wanted, "line_key").select("line_key", "first", _shingles(F.col("line"), shingle).alias("set"))
+    sets = lines.join(wanted, "line_key", "left_semi").select("line_key", "first", _word_set(F.col("line")).alias("set"))
     both = pairs.join(sets.toDF("x", "fx", "sx"), "x").join(sets.toDF("y", "fy", "sy"), "y")
     shared = F.size(F.array_intersect("sx", "sy"))
-    return (
-        both.where(shared >= (F.size("sx") + F.size("sy") - shared) * threshold - 1e-9)
-        .groupBy(F.when(F.col("fx") < F.col("fy"), F.col("y")).otherwise(F.col("x")).alias("line_key"))
-        .agg(F.min(F.least("fx", "fy")).alias("like"))
-    )
+    similar = both.where(shared >= (F.size("sx") + F.size("sy") - shared) * threshold - 1e-9)
+    return similar.select(F.when(F.col("fx") < F.col("fy"), F.col("y")).otherwise(F.col("x")).alias("line_key")).distinct()
 
 
-def similar_to_earlier(lines: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
-    """line_key of each line that is at least this similar to an earlier one, and like, the first place of such a line.
+def similar_to_earlier(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """line_key of each line that is at least this similar to an earlier one.
 
     `lines` holds different lines: line_key, line and first, a struct that orders them and begins with doc_id.
     """
     spark = lines.sparkSession
-    path = scratch_path(spark, "line-prefixes")
-    _prefixes(lines, threshold, shingle).write.parquet(path)
-    prefixes = spark.read.parquet(path)
-    near = prefixes.select("line", F.explode(F.array("head", "before")).alias("other")).where("other.line_key <> line.line_key")
+    path = scratch_path(spark, "line-sets")
+    _sets(lines, threshold).write.parquet(path)
+    sets = spark.read.parquet(path)
+
+    own = F.struct("line_key", "size", "a", "b")
+    picked = sets.select("doc", own.alias("line"), F.explode("picks").alias("pick"))
+    by_age = Window.partitionBy("pick").orderBy("doc", "line")
+    earlier = F.array(F.first("line").over(by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lag("line").over(by_age))
+    near = picked.select("line", earlier.alias("earlier")).select("line", F.explode("earlier").alias("other")).where("other.line_key <> line.line_key").where(_possible("line", "other", threshold))
     path = scratch_path(spark, "settled-lines")
-    candidates = near.where(_possible("line", "other", threshold)).select(F.col("other.line_key").alias("x"), F.col("line.line_key").alias("y"))
-    _later_lines(candidates, lines, threshold, shingle).write.parquet(path)
+    _later_lines(near.select(F.col("other.line_key").alias("x"), F.col("line.line_key").alias("y")), lines, threshold).write.parquet(path)
     settled = spark.read.parquet(path)
-    places = prefixes.select("token", "doc", "line.*")
-    a, b = places.alias("a"), places.join(settled, "line_key", "left_anti").alias("b")
-    earlier = (F.col("a.doc") <= F.col("b.doc")) & (F.col("a.line_key") != F.col("b.line_key"))
-    rest = a.join(b, (F.col("a.token") == F.col("b.token")) & earlier & _possible("a", "b", threshold))
-    rest = rest.select(F.col("a.line_key").alias("x"), F.col("b.line_key").alias("y"))
-    return settled.union(_later_lines(rest, lines, threshold, shingle)).groupBy("line_key").agg(F.min("like").alias("like"))
 
+    marked = sets.join(settled.withColumn("settled", F.lit(True)), "line_key", "left")
+    places = marked.select("line_key", "doc", "size", "a", "b", "settled", F.posexplode("prefix").alias("at", "word"))
+    x, y = places.alias("x"), places.alias("y")
+    size_x, size_y = F.col("x.size"), F.col("y.size")
+    room = F.least(size_x - F.col("x.at"), size_y - F.col("y.at")) >= _shared_at_least(size_x, size_y, threshold)
+    older = (F.col("x.doc") <= F.col("y.doc")) & (F.col("x.line_key") != F.col("y.line_key")) & F.col("y.settled").isNull()
+    rest = x.join(y, (F.col("x.word") == F.col("y.word")) & older & room & _possible("x", "y", threshold))
+    rest = rest.select(F.col("x.line_key").alias("x"), F.col("y.line_key").alias("y"))
+    return settled.union(_later_lines(rest, lines, threshold)).distinct()
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
+
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The columns of `docs` with repeated lines taken out of text, plus n_lines and n_removed.
 
     A line goes if any line before it, by doc_id and then by place, is equal or at least
-    `threshold` similar, whether or not that one stays itself. Lines without words stay.
+    `threshold` similar in its words, whether or not that one stays itself. Lines without words stay.
     Null texts stay null, with no lines. Rows equal in doc_id and text are one document and
     end up equal; rows without a doc_id come first. Columns of `docs` named like the new
     ones are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    lines = _lines(keyed.select("doc_id", F.col("_row_key").alias("row_key"), "text"))
+    # Own columns stay inside a struct, apart from the names used here.
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
+    lines = _lines(keyed.select("doc.doc_id", "row_key", "doc.text"))
     place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "row_key", "n")
     path = scratch_path(docs.sparkSession, "first-lines")
     firsts = lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line"))
     firsts.write.option("compression", "zstd").parquet(path)
     firsts = docs.sparkSession.read.parquet(path)
-    later = similar_to_earlier(firsts, threshold, shingle)
+    later = similar_to_earlier(firsts, threshold).withColumn("resembles", F.lit(True))
     # Only lines that occur again or resemble another one can go.
-    limits = firsts.join(later, "line_key", "left").where("times > 1 or like is not null").select("line_key", F.least("first", "like").alias("limit"))
+    limits = firsts.join(later, "line_key", "left").where("times > 1 or resembles").select("line_key", "first", "resembles")
     gone = (
-        lines.select("line_key", "row_key", "n", place.alias("place")).join(limits, "line_key").where("place > limit")
-        .groupBy(F.col("row_key").alias("_row_key")).agg(F.collect_set("n").alias("_gone"))
+        lines.select("line_key", "row_key", "n", place.alias("place")).join(limits, "line_key").where("resembles or place > first")
+        .groupBy("row_key").agg(F.collect_set("n").alias("gone"))
     )
-    split = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_gone"))
-    kept = F.transform(left, lambda i: F.get(split, i))
-    return (
-        keyed.join(gone, "_row_key", "left")
-        .withColumns({"n_lines": F.coalesce(F.size(split), F.lit(0)), "n_removed": F.coalesce(F.size("_gone"), F.lit(0))})
-        .withColumn("n_lines", F.greatest("n_lines", F.lit(0)))
-        .withColumn("n_removed", F.greatest("n_removed", F.lit(0)))
-        .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .drop("_row_key", "_gone")
+    text = F.col("doc.text")
+    split = F.split(text, "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("gone"))
+    shortened = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n"))
+    own = [shortened.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns]
+    return keyed.join(gone, "row_key", "left").select(
+        *own,
+        F.greatest(F.coalesce(F.size(split), F.lit(0)), F.lit(0)).alias("n_lines"),
+        F.greatest(F.coalesce(F.size("gone"), F.lit(0)), F.lit(0)).alias("n_removed"),
     )

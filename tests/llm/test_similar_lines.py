@@ -3,18 +3,13 @@ import random
 from mixtape.llm.similar_lines import remove_similar_lines
 
 
-def shingles(line, k):
-    words = line.split()
-    return {tuple(words[i : i + k]) for i in range(max(1, len(words) - k + 1))} if words else set()
-
-
-def brute_force(rows, threshold, k):
+def brute_force(rows, threshold):
     unique = sorted({r for r in rows if r[1] is not None}, key=lambda r: (r[0] is not None, r[0] or 0))
     seen, out = [], {}
     for doc_id, text in unique:
         kept = []
         for line in text.split("\n"):
-            own = shingles(line, k)
+            own = set(line.split())
             if not own or all(len(own & s) < threshold * len(own | s) for s in seen):
                 kept.append(line)
             seen += [own] * bool(own)
@@ -35,14 +30,23 @@ def test_same_as_comparing_every_line_with_all_before(spark):
 
     rows = [(i, "\n".join(line() for _ in range(rng.randrange(1, 8)))) for i in range(90)]
     rows += [(200, None), (201, ""), (202, "\n\n"), (5, rows[5][1]), (None, base[0]), (300, "\n".join(f"line {i} is here once only" for i in range(3000)))]
-    docs = spark.createDataFrame([(d, t, "x", 1) for d, t in rows], "doc_id long, text string, line string, n_lines int").repartition(6)
-    for threshold, k in ((0.8, 5), (0.6, 2)):
-        result = remove_similar_lines(docs, threshold, k)
-        assert result.columns == ["doc_id", "text", "line", "n_lines", "n_removed"]
+    docs = spark.createDataFrame([(d, t, "x", 1) for d, t in rows], "doc_id long, text string, gone string, n_lines int").repartition(6)
+    for threshold in (0.8, 0.6):
+        result = remove_similar_lines(docs, threshold)
+        assert result.columns == ["doc_id", "text", "gone", "n_lines", "n_removed"]
         got = result.collect()
-        assert sorted(((r["doc_id"], r["text"]) for r in got), key=str) == brute_force(rows, threshold, k)
+        assert sorted(((r["doc_id"], r["text"]) for r in got), key=str) == brute_force(rows, threshold)
         assert all(r["n_removed"] <= r["n_lines"] for r in got)
 
 
+def test_one_changed_word_in_a_short_line(spark):
+    first = "a short line of twelve words that another document repeats nearly whole"
+    swapped_one, swapped_two = first.replace("short", "brief"), first.replace("short", "brief").replace("twelve", "some")
+    docs = spark.createDataFrame([(1, first), (2, swapped_one), (3, "x\n" + first), (4, "nothing alike")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in remove_similar_lines(docs).collect()} == {1: first, 2: "", 3: "x", 4: "nothing alike"}
+    docs = spark.createDataFrame([(1, first), (2, swapped_two)], "doc_id long, text string")
+    assert {r["text"] for r in remove_similar_lines(docs).collect()} == {first, swapped_two}
+
+
 def test_empty_table(spark):
     assert remove_similar_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
