@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from mixtape.session import scratch_path
 
 _RARITY_BITS = 14  # word counts are kept in 2^14 counters, a table of fixed size
+_BROADCAST_LINES = 500_000  # eight bytes each
 
 
 def _words(line: Column) -> Column:
@@ -51,11 +52,11 @@ def _rarity(lines: DataFrame) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """row_key, n (place in the document), line and line_key; lines without words are never compared."""
+    """row_key, n (line number), line, line_key and place, which orders all lines; lines without words are never compared."""
     return (
         docs.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("n", "line"))
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-        .withColumn("line_key", F.xxhash64("line"))
+        .select("row_key", "n", "line", F.xxhash64("line").alias("line_key"), F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "row_key", "n").alias("place"))
     )
 
 
@@ -73,17 +74,17 @@ def _signature(words: Column, half: int) -> Column:
 
 
 def _sets(lines: DataFrame, threshold: float) -> DataFrame:
-    """line_key, doc, size, signatures a and b, prefix (rarest words first) and picks, two commoner words chosen by hash."""
+    """Each different line: line_key, first place, times, size, signatures a and b, prefix (rarest words first) and picks, two commoner words chosen by hash."""
     changes = _rarity(lines)
     ordered = F.sort_array(F.transform(_word_set(F.col("line")), lambda w: w.bitwiseXOR(F.get(changes, _slot(w)))))
     size = F.size("sorted")
     # Words that only one copy has are the rarest, so the picks come from behind the prefix.
     middle = F.transform(F.slice("sorted", F.floor(size / 5).cast("int") + 1, F.floor(size * 0.3).cast("int") + 1), lambda w: F.xxhash64(w))
     return (
-        lines.select("line_key", F.col("first.doc_id").alias("doc"), F.explode_outer(F.array(ordered)).alias("sorted"))
+        lines.select("line_key", "place", F.explode_outer(F.array(ordered)).alias("sorted"))
         .select(
             "line_key",
-            "doc",
+            "place",
             size.alias("size"),
             _signature(F.col("sorted"), 0).alias("a"),
             _signature(F.col("sorted"), 1).alias("b"),
@@ -91,13 +92,15 @@ def _sets(lines: DataFrame, threshold: float) -> DataFrame:
             F.explode_outer(F.array(middle)).alias("middle"),
         )
         .withColumn("picks", F.array(F.array_min("middle"), F.array_max("middle")))
-        .drop("middle")
+        .groupBy("line_key")
+        .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"), F.first(F.struct("size", "a", "b", "prefix", "picks")).alias("set"))
+        .select("line_key", "first", "times", "set.*")
     )
 
 
 def _possible(x: str, y: str, threshold: float) -> Column:
-    """Whether the sizes and signatures of two sets leave room for the similarity."""
-    size_x, size_y = F.col(f"{x}.size"), F.col(f"{y}.size")
+    """Whether the sizes and signatures of two sets leave room for the similarity; never if the size of y is negative."""
+    size_x, size_y = F.abs(F.col(f"{x}.size")), F.col(f"{y}.size")
     differing = sum(F.bit_count(F.col(f"{x}.{half}").bitwiseXOR(F.col(f"{y}.{half}"))) for half in "ab")
     fits = F.least(size_x, size_y) >= F.greatest(size_x, size_y) * threshold - 1e-9
     return fits & (differing <= size_x + size_y - 2 * _shared_at_least(size_x, size_y, threshold))
@@ -114,25 +117,29 @@ def _later_lines(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFr
     pairs.distinct().write.parquet(path)
     pairs = spark.read.parquet(path)
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("line_key")).distinct()
-    sets = lines.join(wanted, "line_key", "left_semi").select("line_key", "first", _word_set(F.col("line")).alias("set"))
+    # A short list goes to every task; a long one is joined by key.
+    wanted = F.broadcast(wanted) if wanted.count() <= _BROADCAST_LINES else wanted
+    found = lines.join(wanted, "line_key", "left_semi").groupBy("line_key").agg(F.min("place").alias("first"), F.first("line").alias("line"))
+    sets = found.select("line_key", "first", _word_set(F.col("line")).alias("set"))
     both = pairs.join(sets.toDF("x", "fx", "sx"), "x").join(sets.toDF("y", "fy", "sy"), "y")
     shared = F.size(F.array_intersect("sx", "sy"))
     similar = both.where(shared >= (F.size("sx") + F.size("sy") - shared) * threshold - 1e-9)
     return similar.select(F.when(F.col("fx") < F.col("fy"), F.col("y")).otherwise(F.col("x")).alias("line_key")).distinct()
 
 
-def similar_to_earlier(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """line_key of each line that is at least this similar to an earlier one.
+def repeated_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Each line that occurs again or resembles an earlier one: line_key, first place, and resembles, true for the latter.
 
-    `lines` holds different lines: line_key, line and first, a struct that orders them and begins with doc_id.
+    `lines` holds line_key, line and place, a struct that orders all lines and begins with doc_id.
     """
     spark = lines.sparkSession
     path = scratch_path(spark, "line-sets")
     _sets(lines, threshold).write.parquet(path)
     sets = spark.read.parquet(path)
+    doc = F.col("first.doc_id").alias("doc")
 
     own = F.struct("line_key", "size", "a", "b")
-    picked = sets.select("doc", own.alias("line"), F.explode("picks").alias("pick"))
+    picked = sets.select(doc, own.alias("line"), F.explode("picks").alias("pick"))
     by_age = Window.partitionBy("pick").orderBy("doc", "line")
     earlier = F.array(F.first("line").over(by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lag("line").over(by_age))
     near = picked.select("line", earlier.alias("earlier")).select("line", F.explode("earlier").alias("other")).where("other.line_key <> line.line_key").where(_possible("line", "other", threshold))
@@ -140,15 +147,18 @@ def similar_to_earlier(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     _later_lines(near.select(F.col("other.line_key").alias("x"), F.col("line.line_key").alias("y")), lines, threshold).write.parquet(path)
     settled = spark.read.parquet(path)
 
+    # A settled line only serves as an earlier one, which its negative size says. Both sides of the join read the same shuffled rows.
     marked = sets.join(settled.withColumn("settled", F.lit(True)), "line_key", "left")
-    places = marked.select("line_key", "doc", "size", "a", "b", "settled", F.posexplode("prefix").alias("at", "word"))
+    size = F.when(F.col("settled"), -F.col("size")).otherwise(F.col("size")).alias("size")
+    places = marked.select("line_key", doc, size, "a", "b", F.posexplode("prefix").alias("at", "word"))
     x, y = places.alias("x"), places.alias("y")
-    size_x, size_y = F.col("x.size"), F.col("y.size")
+    size_x, size_y = F.abs("x.size"), F.col("y.size")
     room = F.least(size_x - F.col("x.at"), size_y - F.col("y.at")) >= _shared_at_least(size_x, size_y, threshold)
-    older = (F.col("x.doc") <= F.col("y.doc")) & (F.col("x.line_key") != F.col("y.line_key")) & F.col("y.settled").isNull()
+    older = (F.col("x.doc") <= F.col("y.doc")) & (F.col("x.line_key") != F.col("y.line_key"))
     rest = x.join(y, (F.col("x.word") == F.col("y.word")) & older & room & _possible("x", "y", threshold))
     rest = rest.select(F.col("x.line_key").alias("x"), F.col("y.line_key").alias("y"))
-    return settled.union(_later_lines(rest, lines, threshold)).distinct()
+    later = settled.union(_later_lines(rest, lines, threshold)).distinct().withColumn("resembles", F.lit(True))
+    return sets.select("line_key", "first", "times").join(later, "line_key", "left").where("times > 1 or resembles").drop("times")
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -164,16 +174,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # Own columns stay inside a struct, apart from the names used here.
     keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
     lines = _lines(keyed.select("doc.doc_id", "row_key", "doc.text"))
-    place = F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "row_key", "n")
-    path = scratch_path(docs.sparkSession, "first-lines")
-    firsts = lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line"))
-    firsts.write.option("compression", "zstd").parquet(path)
-    firsts = docs.sparkSession.read.parquet(path)
-    later = similar_to_earlier(firsts, threshold).withColumn("resembles", F.lit(True))
-    # Only lines that occur again or resemble another one can go.
-    limits = firsts.join(later, "line_key", "left").where("times > 1 or resembles").select("line_key", "first", "resembles")
     gone = (
-        lines.select("line_key", "row_key", "n", place.alias("place")).join(limits, "line_key").where("resembles or place > first")
+        lines.select("line_key", "row_key", "n", "place").join(repeated_lines(lines, threshold), "line_key").where("resembles or place > first")
         .groupBy("row_key").agg(F.collect_set("n").alias("gone"))
     )
     text = F.col("doc.text")
