@@ -147,6 +147,18 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(_once(matched, lambda n: n / (F.size(a) + F.size(b) - n))).cast("double")
 
 
+def _n_up_to(bounds: list, value: Column, kind: str) -> Column:
+    """How many of the ascending `bounds`, of the SQL type `kind`, are not above the value; 0 for null.
+
+    The bounds are one literal, and a value is compared with a few of them only.
+    """
+    if not bounds:
+        return F.lit(0)
+    values = F.split(F.lit(",".join(map(str, bounds))), ",").cast(f"array<{kind}>")
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda n, s: F.when(F.get(values, n + s - 1) <= value, n + s).otherwise(n))
+
+
 def with_next_document(docs: DataFrame, columns: list[str], computed: dict[str, Column]) -> DataFrame:
     """Add next_<column> from the document that follows in ascending doc_id; after the last comes the first.
 
@@ -160,16 +172,20 @@ def with_next_document(docs: DataFrame, columns: list[str], computed: dict[str,
     n = int((total[0] or 0) // _BUCKET_BYTES) + 1
     steps = [i / n for i in range(1, n)]
     bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", steps, 10 * n)).first()[0] or [])) if steps else []
-    bucket = F.coalesce(F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("doc_id"))), F.lit(0)) if bounds else F.lit(0)
-    dealt = docs.withColumn("_bucket", F.when(F.col("doc_id").isNull(), 0).otherwise(bucket))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    dealt = docs.withColumn("_bucket", _n_up_to(bounds, F.col("doc_id"), kind))
     # One row for each range: its smallest doc_id, null first.
     order = F.struct(F.col("doc_id").isNotNull(), "doc_id")
     firsts = sorted((r[0], r[1]["doc_id"]) for r in dealt.groupBy("_bucket").agg(F.min(order).alias("m")).collect())
-    extra = F.array().cast("array<struct<bucket: int, extra: boolean>>")
-    for (own, doc_id), (before, _) in zip(firsts, [*firsts[-1:], *firsts[:-1]]):
-        leads = (F.col("_bucket") == own) & F.col("doc_id").eqNullSafe(F.lit(doc_id))
-        extra = F.when(leads, F.array(F.struct(F.lit(before).alias("bucket"), F.lit(True).alias("extra")))).otherwise(extra)
-    places = F.concat(F.array(F.struct(F.col("_bucket").alias("bucket"), F.lit(False).alias("extra"))), extra)
+    befores = [(own, doc_id, before) for (own, doc_id), (before, _) in zip(firsts, [*firsts[-1:], *firsts[:-1]])]
+    leads = docs.sparkSession.createDataFrame(befores, f"_own int, _first {kind}, _before int")
+    dealt = dealt.join(F.broadcast(leads), (F.col("_bucket") == F.col("_own")) & F.col("doc_id").eqNullSafe(F.col("_first")), "left")
+
+    def place(bucket: str, extra: bool) -> Column:
+        return F.struct(F.col(bucket).alias("bucket"), F.lit(extra).alias("extra"))
+
+    own = F.array(place("_bucket", False))
+    places = F.when(F.col("_before").isNull(), own).otherwise(F.concat(own, F.array(place("_before", True))))
     placed = dealt.select(*docs.columns, F.inline(places)).repartition("bucket").withColumns(computed)
     window = Window.partitionBy("bucket").orderBy("extra", F.col("doc_id").asc_nulls_first(), "text")
     return placed.withColumns({f"next_{c}": F.lead(c).over(window) for c in columns}).where("not extra").drop("bucket", "extra")

@@ -30,6 +30,15 @@ def test_edits_and_neighbours(spark, monkeypatch):
         assert same[0] == same[1] != ""
 
 
+def test_next_document_across_thousands_of_ranges(spark, monkeypatch):
+    monkeypatch.setattr(syncmers, "_BUCKET_BYTES", 10)
+    docs = spark.range(4000).select((F.col("id") * 3).alias("doc_id"), F.format_string("text %05d", "id").alias("text"))
+    got = syncmers.with_next_document(docs, ["doc_id", "text"], {}).collect()
+    assert sorted((r["doc_id"], r["next_doc_id"], r["next_text"]) for r in got) == [
+        (i * 3, (i + 1) % 4000 * 3, f"text {(i + 1) % 4000:05d}") for i in range(4000)
+    ]
+
+
 def test_anchors_match_the_definition(spark):
     text = " ".join(random.Random(15).choices([f"w{i}" for i in range(40)], k=200))
     hashes = dict(spark.createDataFrame([(w,) for w in set(text.split())], "w string").select("w", F.xxhash64("w")).collect())
