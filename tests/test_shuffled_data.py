@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 
 import pytest
 
@@ -34,3 +35,16 @@ def test_pairs_are_made_after_the_last_shuffle(spark, job, field, monkeypatch):
     assert {tuple(r)[:2]: r["together"] for r in job(df, 2).collect()} == want
     parts = _parts(counted[0])
     assert len(parts) == 2 and "Generate explode" in parts[0]
+
+
+def test_related_artists_settle_ties_by_uri(spark, monkeypatch):
+    df, counted, count = _history(spark, SETS), [], cooccurrence.count_pairs
+    monkeypatch.setattr(cooccurrence, "count_pairs", lambda *args: counted.append(count(*args)) or counted[-1])
+    sets = item_sets(df.collect(), "artist_uri").values()
+    sizes, want = Counter(a for s in sets for a in s), set()
+    for a in sizes:
+        shared = {b: sum(a in s and b in s for s in sets) for b in sizes if b != a}
+        found = sorted((-n / (sizes[a] + sizes[b] - n), -n, b) for b, n in shared.items() if n >= 2)
+        want |= {(a, i, b, -n) for i, (_, n, b) in enumerate(found[:2], 1)}
+    assert {tuple(r)[:4] for r in cooccurrence.related_artists(df, 2).collect()} == want
+    assert len(_parts(counted[0])) == 2
