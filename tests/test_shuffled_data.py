@@ -27,7 +27,7 @@ def _parts(df):
 SETS = [["b", "é", "a", "c"], ["a", "b", "b"], ["é", "c", "a"], ["z"], [], ["a", "Z", "é", "b"], ["z", "a"]]
 
 
-@pytest.mark.parametrize("job, field", [(cooccurrence.artist_pair_cooccurrence, "artist_uri")])
+@pytest.mark.parametrize("job, field", [(cooccurrence.artist_pair_cooccurrence, "artist_uri"), (cooccurrence.track_pair_cooccurrence, "track_uri")])
 def test_pairs_are_made_after_the_last_shuffle(spark, job, field, monkeypatch):
     df, counted, count = _history(spark, SETS), [], cooccurrence.count_pairs
     monkeypatch.setattr(cooccurrence, "count_pairs", lambda *args: counted.append(count(*args)) or counted[-1])
