@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from mixtape.operators import cooccurrence
+from mixtape.operators import cooccurrence, graph
 from mixtape.schema import PLAYLIST_RAW
 from tests.brute import item_sets, pair_weights
 
@@ -48,3 +49,12 @@ def test_related_artists_settle_ties_by_uri(spark, monkeypatch):
         want |= {(a, i, b, -n) for i, (_, n, b) in enumerate(found[:2], 1)}
     assert {tuple(r)[:4] for r in cooccurrence.related_artists(df, 2).collect()} == want
     assert len(_parts(counted[0])) == 2
+
+
+def test_pagerank_makes_no_pairs(spark):
+    # As pairs, this set would have 200 million rows.
+    nodes = spark.range(20_001).select(F.col("id").cast("int").alias("node"))
+    sets = nodes.where("node < 20000").agg(F.collect_list("node").alias("items"))
+    ranks = {r["node"]: r["pagerank"] for r in graph.pagerank(nodes, sets).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-9 and len(ranks) == 20_001
+    assert max(ranks.values()) - ranks[0] < 1e-12 < ranks[0] - ranks[20_000]
