@@ -58,3 +58,12 @@ def test_pagerank_makes_no_pairs(spark):
     ranks = {r["node"]: r["pagerank"] for r in graph.pagerank(nodes, sets).collect()}
     assert abs(sum(ranks.values()) - 1) < 1e-9 and len(ranks) == 20_001
     assert max(ranks.values()) - ranks[0] < 1e-12 < ranks[0] - ranks[20_000]
+
+
+def test_communities_need_few_links_for_each_artist(spark, monkeypatch):
+    groups = [[f"{g}{i:02d}" for i in range(40)] for g in "ab"]
+    given, connect = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda nodes, edges: given.append(edges.count()) or connect(nodes, edges))
+    got = graph.artist_communities(_history(spark, [*groups * 3, [groups[0][0], groups[1][0]]])).collect()
+    assert {tuple(r) for r in got} == {(f"artist:{a}", f"artist:{g[0]}", 40) for g in groups for a in g}
+    assert given[0] <= 160  # of 1,560 pairs
