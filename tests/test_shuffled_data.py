@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from mixtape.operators import cooccurrence, graph
+from mixtape.operators import cooccurrence, graph, rankings
 from mixtape.schema import PLAYLIST_RAW
 from tests.brute import item_sets, pair_weights
 
@@ -67,3 +68,14 @@ def test_communities_need_few_links_for_each_artist(spark, monkeypatch):
     got = graph.artist_communities(_history(spark, [*groups * 3, [groups[0][0], groups[1][0]]])).collect()
     assert {tuple(r) for r in got} == {(f"artist:{a}", f"artist:{g[0]}", 40) for g in groups for a in g}
     assert given[0] <= 160  # of 1,560 pairs
+
+
+@pytest.mark.parametrize("job", [rankings.top_playlists_per_artist_group, rankings.top_playlists_per_track_group])
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_groups_are_made_where_they_are_ranked(spark, job, size):
+    sets = [[f"{i * k % 11:02d}" for i in range(6)] for k in range(1, 9)]
+    found = job(_history(spark, sets), size, 2, partitions=3)
+    want = Counter(g for s in sets for g in itertools.combinations(sorted(set(s)), size))
+    got = Counter(tuple(r[0]) for r in found.collect())
+    assert got == {g: min(n, 2) for g, n in want.items()}
+    assert size == 1 or "Generate posexplode" in _parts(found)[0]
