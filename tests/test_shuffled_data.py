@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from mixtape.operators import cooccurrence, graph, rankings
+from mixtape.operators import cooccurrence, graph, rankings, snapshot
 from mixtape.schema import PLAYLIST_RAW
 from tests.brute import item_sets, pair_weights
 
@@ -79,3 +80,15 @@ def test_groups_are_made_where_they_are_ranked(spark, job, size):
     got = Counter(tuple(r[0]) for r in found.collect())
     assert got == {g: min(n, 2) for g, n in want.items()}
     assert size == 1 or "Generate posexplode" in _parts(found)[0]
+
+
+def test_whole_playlists_are_moved_once(spark):
+    df = _history(spark, SETS)
+    versions = df.unionByName(df.withColumn("modified_at", F.lit(5).cast("long")))
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/versions-{os.urandom(4).hex()}"
+    versions.write.parquet(path)
+    versions = spark.read.schema(PLAYLIST_RAW).parquet(path)
+    latest = snapshot.latest_snapshot(versions)
+    assert {(r.pid, r.modified_at) for r in latest.collect()} == {(str(i), 5) for i in range(len(SETS))}
+    (part,) = [p for p in _parts(latest)[1:] if "FileScan" in p]
+    assert "Sort" not in part.split("FileScan")[0]
