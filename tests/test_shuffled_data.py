@@ -9,8 +9,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from mixtape.operators import cooccurrence, graph, rankings, snapshot
-from mixtape.schema import PLAYLIST_RAW
+from mixtape.operators import cooccurrence, graph, prepare, rankings, snapshot
+from mixtape.plans import producers
+from mixtape.schema import PLAYLIST_RAW, SEEN_IDS
 from tests.brute import item_sets, pair_weights
 
 
@@ -89,6 +90,18 @@ def test_whole_playlists_are_moved_once(spark):
     versions.write.parquet(path)
     versions = spark.read.schema(PLAYLIST_RAW).parquet(path)
     latest = snapshot.latest_snapshot(versions)
+    first = prepare.replay_history_messages(versions, spark.createDataFrame([("0",)], SEEN_IDS))
+    for found in (latest, first):
+        (part,) = [p for p in _parts(found)[1:] if "FileScan" in p]
+        assert "Sort" not in part.split("FileScan")[0]
     assert {(r.pid, r.modified_at) for r in latest.collect()} == {(str(i), 5) for i in range(len(SETS))}
-    (part,) = [p for p in _parts(latest)[1:] if "FileScan" in p]
-    assert "Sort" not in part.split("FileScan")[0]
+    assert {(r.pid, r.modified_at) for r in first.collect()} == {(str(i), 0) for i in range(1, len(SETS))}
+
+
+def test_new_topics_are_compressed(spark):
+    topic = producers._new_topic(f"{spark.conf.get('spark.checkpoint.dir')}/topic-{os.urandom(4).hex()}")
+    message = '{"pid": "a", "name": "' + "made up " * 5000 + '"}'
+    topic.send(spark.createDataFrame([(message,)], "value string"))
+    assert [r.pid for r in topic.pids(spark).collect()] == ["a"]
+    files = spark.read.format("binaryFile").load(topic.path)
+    assert files.agg(F.sum("length")).first()[0] < len(message) / 10
