@@ -83,6 +83,15 @@ def test_groups_are_made_where_they_are_ranked(spark, job, size):
     assert size == 1 or "Generate posexplode" in _parts(found)[0]
 
 
+def test_groups_of_a_popular_member_are_shared_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(rankings, "_GROUPS_A_TASK", 100)
+    sets = [["a", *(f"b{i}-{j}" for j in range(5))] for i in range(500)]  # half of all 10,000 groups begin with "a"
+    found = rankings.top_playlists_per_artist_group(_history(spark, sets))
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 10_000
+    assert max(r["count"] for r in tasks) < 600
+
+
 def test_whole_playlists_are_moved_once(spark):
     df = _history(spark, SETS)
     versions = df.unionByName(df.withColumn("modified_at", F.lit(5).cast("long")))
