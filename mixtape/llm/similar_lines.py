@@ -1,6 +1,7 @@
 """Remove lines that resemble an earlier line, by an exact set-similarity join in Spark.
 
-A line is the set of its words. Equal lines are merged first. Words are ordered by how
+A line is the set of its words; where repeats count, each further occurrence of a word adds
+its pair with the word before it. Equal lines are merged first. Words are ordered by how
 rare they are; two sets with a Jaccard similarity of t must share one of their first
 n - ceil(t * n) + 1 words, so only these prefixes are compared. Set sizes, the place of the
 shared word and a signature of the whole set rule out nearly all other pairs, and the rest
@@ -28,21 +29,41 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.when(blanks, F.split(line, r"[\x20\x09-\x0D]")).otherwise(F.split(line, " ")), "")
 
 
-def _word_set(line: Column) -> Column:
-    """Hashes of the different words of a line."""
-    return F.array_distinct(F.transform(_words(line), lambda w: F.xxhash64(w)))
+def _once(value: Column, use) -> Column:
+    """What `use` makes of a value that it reads many times and that is to be computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _word_set(line: Column, repeats: bool) -> Column:
+    """Hashes of the different words of a line; with `repeats` also of each repeated word with the one before it."""
+    words = F.transform(_words(line), lambda w: F.xxhash64(w))
+    if not repeats:
+        return F.array_distinct(words)
+
+    def with_pairs(own: Column) -> Column:
+        def element(place: Column, i: Column, places: Column) -> Column:
+            word, at = place["word"], place["at"]
+            return F.when(F.get(places, i - 1)["word"] == word, F.xxhash64(word, F.get(own, at - 1))).otherwise(word)
+
+        placed = F.sort_array(F.transform(own, lambda w, at: F.struct(w.alias("word"), at.alias("at"))))
+        return _once(placed, lambda places: F.transform(places, lambda place, i: element(place, i, places)))
+
+    return F.array_distinct(_once(words, with_pairs))
 
 
 def _slot(word: Column) -> Column:
     return F.shiftrightunsigned(word, 64 - _RARITY_BITS)
 
 
-def _rarity(lines: DataFrame) -> Column:
+def _rarity(lines: DataFrame, repeats: bool) -> Column:
     """Literal array by counter: what turns a word hash's upper bits from its counter into that counter's rank, the rarest lowest."""
     slots = 1 << _RARITY_BITS
     # The outer form, here and below, keeps Spark from computing the array a second time to test whether it is empty.
-    words = lines.select(F.explode_outer(_words(F.col("line"))).alias("word"))
-    counts = {r["slot"]: r["count"] for r in words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().collect()}
+    if repeats:
+        words = lines.select(F.explode_outer(_word_set(F.col("line"), repeats)).alias("hash"))
+    else:
+        words = lines.select(F.explode_outer(_words(F.col("line"))).alias("word")).select(F.xxhash64("word").alias("hash"))
+    counts = {r["slot"]: r["count"] for r in words.groupBy(_slot(F.col("hash")).alias("slot")).count().collect()}
     rank = {slot: i for i, slot in enumerate(sorted(range(slots), key=lambda s: (counts.get(s, 0), s)))}
     # Ranks start at the lowest signed number, so that sorting by number sorts by rarity.
     changes = ((s ^ rank[s] ^ slots // 2) for s in range(slots))
@@ -72,10 +93,10 @@ def _signature(words: Column, half: int) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
-def _sets(lines: DataFrame, threshold: float) -> DataFrame:
+def _sets(lines: DataFrame, threshold: float, repeats: bool) -> DataFrame:
     """line_key, doc, size, signatures a and b, prefix (rarest words first) and picks, two commoner words chosen by hash."""
-    changes = _rarity(lines)
-    ordered = F.sort_array(F.transform(_word_set(F.col("line")), lambda w: w.bitwiseXOR(F.get(changes, _slot(w)))))
+    changes = _rarity(lines, repeats)
+    ordered = F.sort_array(F.transform(_word_set(F.col("line"), repeats), lambda w: w.bitwiseXOR(F.get(changes, _slot(w)))))
     size = F.size("sorted")
     # Words that only one copy has are the rarest, so the picks come from behind the prefix.
     middle = F.transform(F.slice("sorted", F.floor(size / 5).cast("int") + 1, F.floor(size * 0.3).cast("int") + 1), lambda w: F.xxhash64(w))
@@ -107,28 +128,28 @@ def _shared_at_least(size_x: Column, size_y: Column, threshold: float) -> Column
     return F.ceil((size_x + size_y) * (threshold / (1 + threshold)) - 1e-9)
 
 
-def _later_lines(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+def _later_lines(pairs: DataFrame, lines: DataFrame, threshold: float, repeats: bool) -> DataFrame:
     """line_key of the later line of each pair (x, y) that is similar enough."""
     spark = lines.sparkSession
     path = scratch_path(spark, "line-pairs")
     pairs.distinct().write.parquet(path)
     pairs = spark.read.parquet(path)
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("line_key")).distinct()
-    sets = lines.join(wanted, "line_key", "left_semi").select("line_key", "first", _word_set(F.col("line")).alias("set"))
+    sets = lines.join(wanted, "line_key", "left_semi").select("line_key", "first", _word_set(F.col("line"), repeats).alias("set"))
     both = pairs.join(sets.toDF("x", "fx", "sx"), "x").join(sets.toDF("y", "fy", "sy"), "y")
     shared = F.size(F.array_intersect("sx", "sy"))
     similar = both.where(shared >= (F.size("sx") + F.size("sy") - shared) * threshold - 1e-9)
     return similar.select(F.when(F.col("fx") < F.col("fy"), F.col("y")).otherwise(F.col("x")).alias("line_key")).distinct()
 
 
-def similar_to_earlier(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
+def similar_to_earlier(lines: DataFrame, threshold: float = 0.8, repeats: bool = False) -> DataFrame:
     """line_key of each line that is at least this similar to an earlier one.
 
     `lines` holds different lines: line_key, line and first, a struct that orders them and begins with doc_id.
     """
     spark = lines.sparkSession
     path = scratch_path(spark, "line-sets")
-    _sets(lines, threshold).write.parquet(path)
+    _sets(lines, threshold, repeats).write.parquet(path)
     sets = spark.read.parquet(path)
 
     own = F.struct("line_key", "size", "a", "b")
@@ -137,7 +158,7 @@ def similar_to_earlier(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     earlier = F.array(F.first("line").over(by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lag("line").over(by_age))
     near = picked.select("line", earlier.alias("earlier")).select("line", F.explode("earlier").alias("other")).where("other.line_key <> line.line_key").where(_possible("line", "other", threshold))
     path = scratch_path(spark, "settled-lines")
-    _later_lines(near.select(F.col("other.line_key").alias("x"), F.col("line.line_key").alias("y")), lines, threshold).write.parquet(path)
+    _later_lines(near.select(F.col("other.line_key").alias("x"), F.col("line.line_key").alias("y")), lines, threshold, repeats).write.parquet(path)
     settled = spark.read.parquet(path)
 
     marked = sets.join(settled.withColumn("settled", F.lit(True)), "line_key", "left")
@@ -148,14 +169,16 @@ def similar_to_earlier(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     older = (F.col("x.doc") <= F.col("y.doc")) & (F.col("x.line_key") != F.col("y.line_key")) & F.col("y.settled").isNull()
     rest = x.join(y, (F.col("x.word") == F.col("y.word")) & older & room & _possible("x", "y", threshold))
     rest = rest.select(F.col("x.line_key").alias("x"), F.col("y.line_key").alias("y"))
-    return settled.union(_later_lines(rest, lines, threshold)).distinct()
+    return settled.union(_later_lines(rest, lines, threshold, repeats)).distinct()
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, repeats: bool = False) -> DataFrame:
     """The columns of `docs` with repeated lines taken out of text, plus n_lines and n_removed.
 
     A line goes if any line before it, by doc_id and then by place, is equal or at least
     `threshold` similar in its words, whether or not that one stays itself. Lines without words stay.
+    With `repeats` a word that occurs again counts again, together with the word before it: long lines
+    on one subject may well consist of the same words without being alike.
     Null texts stay null, with no lines. Rows equal in doc_id and text are one document and
     end up equal; rows without a doc_id come first. Columns of `docs` named like the new
     ones are replaced.
@@ -169,7 +192,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     firsts = lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line"))
     firsts.write.option("compression", "zstd").parquet(path)
     firsts = docs.sparkSession.read.parquet(path)
-    later = similar_to_earlier(firsts, threshold).withColumn("resembles", F.lit(True))
+    later = similar_to_earlier(firsts, threshold, repeats).withColumn("resembles", F.lit(True))
     # Only lines that occur again or resemble another one can go.
     limits = firsts.join(later, "line_key", "left").where("times > 1 or resembles").select("line_key", "first", "resembles")
     gone = (

@@ -22,6 +22,7 @@ from mixtape.llm import words as W
 from mixtape.session import scratch_path
 
 PREFIXES = (5, 6)  # bytes at the start of a word that count as tokens of their own
+_BLOCK_BYTES = 1 << 18  # of text looked at together; a block takes some seventy times its size in memory
 
 
 @dataclass
@@ -52,7 +53,7 @@ def _placed_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(np.int32)
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-        for block in W.blocks(batch["text"]):
+        for block in W.blocks(batch["text"], _BLOCK_BYTES):
             found, hashes = _tokens(block.lowered())
             row = np.repeat(np.arange(block.first, block.first + len(block)), np.diff(found.first))
             # A word no longer than a prefix yields the same hash again; it counts once.
@@ -103,7 +104,7 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 def _documents(model: ToxicityModel, texts) -> Iterator[tuple[int, np.ndarray, list[tuple[int, int, float]]]]:
     """(row, word scores, segments) of every document of a batch."""
-    for block in W.blocks(texts):
+    for block in W.blocks(texts, _BLOCK_BYTES):
         found, hashes = _tokens(block.lowered())
         scores = word_scores(model, hashes)
         positive = np.r_[0, np.cumsum(scores > 0)][found.first]

@@ -48,5 +48,16 @@ def test_one_changed_word_in_a_short_line(spark):
     assert {r["text"] for r in remove_similar_lines(docs).collect()} == {first, swapped_two}
 
 
+def test_repeated_words_count_where_asked(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices("abcd", [1, rng.randrange(1, 9), 2, 1], k=rng.randrange(1, 40)))) for i in range(60)]
+    words = [text.split() for _, text in rows]
+    sets = [{(own[i - 1], w) if w in own[:i] else w for i, w in enumerate(own)} for own in words]
+    like = [any(len(a & b) >= 0.8 * len(a | b) for a in sets[:i]) for i, b in enumerate(sets)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in remove_similar_lines(docs, repeats=True).collect() if r["n_removed"]} == {i for i, x in enumerate(like) if x}
+    assert 10 < sum(like) < 50
+
+
 def test_empty_table(spark):
     assert remove_similar_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
