@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from mixtape.operators import cooccurrence, graph, prepare, rankings, snapshot
+from mixtape.operators import cooccurrence, enrich, graph, prepare, rankings, snapshot
 from mixtape.plans import producers
 from mixtape.schema import PLAYLIST_RAW, SEEN_IDS
 from tests.brute import item_sets, pair_weights
@@ -107,6 +108,21 @@ def test_whole_playlists_are_moved_once(spark):
     assert {(r.pid, r.modified_at) for r in first.collect()} == {(str(i), 0) for i in range(1, len(SETS))}
 
 
+@pytest.mark.parametrize("job", [enrich.enrich_tracks, enrich.enrich_tracks_strict])
+def test_only_uris_of_entries_go_to_the_lookups(spark, job):
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/enriched-{os.urandom(4).hex()}"
+    full = lambda t: t.withField("track_uri", F.concat(F.lit("music:"), t.track_uri)).withField("artist_uri", F.concat(F.lit("music:"), t.artist_uri))
+    _history(spark, [["b", "a", "b"], ["c"], []]).withColumn("tracks", F.transform("tracks", full)).write.parquet(path)
+    tracks = spark.createDataFrame([("music:track:a", 1, True, "2020"), ("music:track:b", 2, False, None)], "track_uri string, popularity int, explicit boolean, release_date string")
+    artists = spark.createDataFrame([("music:artist:a", ["pop"], 3, 4), ("music:artist:b", [], 5, 6)], "artist_uri string, genres array<string>, popularity int, followers long")
+    found = job(snapshot.latest_snapshot(spark.read.schema(PLAYLIST_RAW).parquet(path)), tracks, artists)
+    moved = [p for p in _parts(found) if "FileScan" in p]
+    assert len([p for p in moved if re.search(r"Project .*tracks#\d+\.track_uri", p)]) == 1
+    got = {r.pid: [(t.pos, t.track_name, t.popularity, t.artist and t.artist.followers) for t in r.tracks] for r in found.collect()}
+    missing = [(0, "c", None, None)] if job is enrich.enrich_tracks else []
+    assert got == {"0": [(0, "b", 2, 6), (1, "a", 1, 4), (2, "b", 2, 6)], "1": missing, "2": []}
+
+
 def test_new_topics_are_compressed(spark):
     topic = producers._new_topic(f"{spark.conf.get('spark.checkpoint.dir')}/topic-{os.urandom(4).hex()}")
     message = '{"pid": "a", "name": "' + "made up " * 5000 + '"}'
