@@ -101,3 +101,12 @@ def test_empty_table(spark, scratch):
     write_token_shards(docs, path, tokenizer_file("word_bpe_49k.json"))
     assert read_token_shards(spark, path).count() == 0
     assert pack_documents(docs, tokenizer_file("byte_bpe_50k.json")).count() == 0
+
+
+def test_words_are_learnt_apart_from_the_line_before():
+    names = [f"w{i}" for i in range(20)]
+    texts = [f"the {a}\n{b} end" for a in names for b in names]
+    ours = WordTokenizer(tokenizer_file("byte_bpe_50k.json"), True)
+    whole = ours.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert ours.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+    assert len(ours.known) <= 2 * len(names) + 2  # of 400 pairs of neighbours
