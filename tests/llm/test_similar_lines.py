@@ -1,6 +1,8 @@
 import random
+from pathlib import Path
 
 from mixtape.llm.similar_lines import remove_similar_lines
+from mixtape.session import shared_dir
 
 
 def brute_force(rows, threshold):
@@ -61,3 +63,28 @@ def test_repeated_words_count_where_asked(spark):
 
 def test_empty_table(spark):
     assert remove_similar_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_steps_leave_no_scratch_tables_behind_but_the_one_in_use(spark):
+    def tables():
+        folder = Path(shared_dir(spark).removeprefix("file:")) / "mixtape"
+        return {p.name for p in folder.iterdir()} if folder.exists() else set()
+
+    before = tables()
+    docs = spark.createDataFrame([(i, f"line {i} of some words\nand the same one again") for i in range(40)], "doc_id long, text string")
+    result = remove_similar_lines(docs)
+    left = tables() - before
+    assert len(left) == 1 and left.pop().startswith("removed-lines-")
+    assert sum(r["n_removed"] for r in result.collect()) >= 39
+
+
+def test_long_lines_are_told_apart_by_both_halves_of_the_signature(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 60, 2):
+        words = [f"v{n}" for n in rng.sample(range(400), rng.randrange(50, 200))]
+        swapped = [f"z{w}" if rng.random() < 0.11 else w for w in words]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(swapped))]
+    result = remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in result), key=str) == brute_force(rows, 0.8)
+    assert 5 < sum(r["n_removed"] for r in result) < 30
