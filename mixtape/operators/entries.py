explicit_share_per_playlist: move only the track URIs of playlists

Symptom: The query shuffled 5.1 times its input, and its disk use, projected to 30 GB, was over the limit.
Evidence: Dropping repeated rows moved whole track lists, 402 of the 579 MB shuffled over 0.11 GB, though only the track URIs are used after it. The digest of a row reads every field, so Spark did not leave the others out.
Fix: distinct_rows can keep chosen entry fields only, and track counts ask for track_uri. playlist_release_era shares this step; it was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 677 -> 603 s, shuffle 5.91 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 505 -> 438 MB; at 6 GB of input CPU 2965 -> 2562 s, shuffle 37.27 -> 17.81 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 6.78 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 606 -> 510 MB; with hot keys, at 1 GB of input CPU 626 -> 575 s, shuffle 5.91 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 505 -> 438 MB.

@@ -18,17 +18,20 @@ def track_entries(df: DataFrame, fields: Sequence[str], carry: Sequence[str] = (
     return df.select(*carry, F.explode(zipped).alias("_e")).select(*carry, *[F.col(f"_e.{f}").alias(f) for f in fields])
 
 
-def distinct_rows(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+def distinct_rows(df: DataFrame, keep: Sequence[str], fields: Sequence[str] = ()) -> DataFrame:
     """Drop exact repeat rows, keeping only the `keep` columns.
 
     Two rows are repeats when every column is equal. Rows are compared through
     their pid and a SHA-256 digest of the whole row's JSON form, so the dedup
-    shuffles a digest and the kept columns instead of whole playlists.
+    shuffles a digest and the kept columns instead of whole playlists. With
+    `fields`, `tracks` keeps these entry fields only, as `track_entries` reads them.
     """
     if "pid" not in keep:
         raise ValueError("keep must include pid")
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-    keyed = df.select(digest.alias("_digest"), *keep)
+    # The digest needs every field, so Spark would not leave the others out by itself.
+    entries = F.struct(*[F.col(f"tracks.{f}").alias(f) for f in fields]).alias("tracks") if fields else F.col("tracks")
+    keyed = df.select(digest.alias("_digest"), *[entries if c == "tracks" else F.col(c) for c in keep])
     return keyed.dropDuplicates(["pid", "_digest"]).select(*keep)
 
 

@@ -61,7 +61,7 @@ def top_playlists_per_genre(df: DataFrame, artist_meta: DataFrame, k: int = 10)
 
 
 def _track_counts(df: DataFrame) -> DataFrame:
-    rows = distinct_rows(df, ["pid", "tracks"])
+    rows = distinct_rows(df, ["pid", "tracks"], ["track_uri"])
     return track_entries(rows, ["track_uri"]).groupBy("pid", "track_uri").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from mixtape.operators import cooccurrence, enrich, graph, prepare, rankings, snapshot
+from mixtape.operators import cooccurrence, enrich, genres, graph, prepare, rankings, snapshot
 from mixtape.plans import producers
 from mixtape.schema import PLAYLIST_RAW, SEEN_IDS
 from tests.brute import item_sets, pair_weights
@@ -123,6 +123,19 @@ def test_only_uris_of_entries_go_to_the_lookups(spark, job):
     assert got == {"0": [(0, "b", 2, 6), (1, "a", 1, 4), (2, "b", 2, 6)], "1": missing, "2": []}
 
 
+def test_explicit_shares_move_only_the_uris_of_entries(spark):
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/explicit-{os.urandom(4).hex()}"
+    rows = _history(spark, [["a", "b", "a"], ["b", "c", None], []])
+    other = rows.where("pid = '0'").withColumn("num_followers", F.lit(5).cast("long"))  # pooled, unlike a repeat
+    no_list = rows.where("pid = '2'").withColumn("tracks", F.lit(None).cast(PLAYLIST_RAW["tracks"].dataType))
+    rows.unionByName(rows).unionByName(other).unionByName(no_list).write.parquet(path)
+    tracks = spark.createDataFrame([("track:a", True), ("track:a", True), ("track:b", False), ("track:c", None)], "track_uri string, explicit boolean")
+    found = genres.explicit_share_per_playlist(spark.read.schema(PLAYLIST_RAW).parquet(path), tracks)
+    assert {tuple(r) for r in found.collect()} == {("0", 6, 6, 4, 4 / 6), ("1", 3, 1, 0, 0.0)}
+    dedup = next(p for p in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "AS _digest" in p)
+    assert "struct(track_uri, tracks#" in dedup and not re.search(r", tracks#\d+\]", dedup)
+
+
 def test_new_topics_are_compressed(spark):
     topic = producers._new_topic(f"{spark.conf.get('spark.checkpoint.dir')}/topic-{os.urandom(4).hex()}")
     message = '{"pid": "a", "name": "' + "made up " * 5000 + '"}'
