@@ -17,7 +17,7 @@ from mixtape.operators.cooccurrence import item_pids
 
 def track_transactions(df: DataFrame) -> DataFrame:
     """(pid, items): each pid's distinct non-null track URIs, an empty array when it has none."""
-    sets = item_pids(df, "track_uri").groupBy("pid").agg(F.collect_list("item").alias("items"))
+    sets = item_pids(df, "track_uri").distinct().groupBy("pid").agg(F.collect_list("item").alias("items"))
     all_pids = df.select("pid").distinct()
     return all_pids.join(sets, "pid", "left").select("pid", F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 

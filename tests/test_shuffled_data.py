@@ -55,6 +55,26 @@ def test_related_artists_settle_ties_by_uri(spark, monkeypatch):
     assert len(_parts(counted[0])) == 2
 
 
+def test_sets_of_pids_with_several_rows_are_exact(spark):
+    first = _history(spark, [["a", "b", "a", None], ["a", "c"], ["c", "a", "b"], []])
+    second = _history(spark, [["b", "d", "é"], ["c", "d"], ["a"]]).withColumn("modified_at", F.lit(5).cast("long"))
+    no_list = first.where("pid = '3'").withColumn("tracks", F.lit(None).cast(PLAYLIST_RAW["tracks"].dataType))
+    no_pid = first.where("pid = '1'").withColumn("pid", F.lit(None).cast("string"))
+    df = first.unionByName(first).unionByName(second).unionByName(no_list).unionByName(no_pid)
+    no_uri = F.transform("tracks", lambda t: t.withField("track_uri", F.nullif(t.track_uri, F.lit("track:None"))))
+    pairs = cooccurrence.item_pids(df.withColumn("tracks", no_uri), "track_uri")
+    assert len(_parts(pairs)) == 1  # texts are not moved to find those that repeat
+    held = {"a": 4, "b": 2, "c": 3, "d": 2, "é": 1}
+    for least in (1, 2, 3):
+        items, sets = cooccurrence.numbered_sets(pairs, least)
+        found = sorted(tuple(r) for r in items.select("id", "item", "n").collect())
+        assert [r[1:] for r in found] == [(f"track:{x}", n) for x, n in held.items() if n >= least]
+        names = {i: x[-1] for i, x, _ in found}
+        got = {r.pid: sorted(names[i] for i in r["items"] if i in names) for r in sets.collect()}
+        want = {"0": "abdé", "1": "acd", "2": "abc", None: "ac"}
+        assert got == {pid: [x for x in s if held[x] >= least] for pid, s in want.items()}
+
+
 def test_pagerank_makes_no_pairs(spark):
     # As pairs, this set would have 200 million rows.
     nodes = spark.range(20_001).select(F.col("id").cast("int").alias("node"))
